@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.operators import balances, reports, status
+from lendwise.operators import balances, circulation, reports, status
 from lendwise.plans import params as P
 from lendwise.sources.tables import read_table
 
@@ -111,3 +111,64 @@ def withdrawn_members_with_debt(spark, tables_dir, as_of=P.AS_OF, daily_rate=P.D
 def fine_collection_by_due_month(spark, tables_dir, as_of=P.AS_OF, daily_rate=P.DAILY_RATE):
     loans, repayments = _t(spark, tables_dir, "loans", "repayments")
     return balances.fine_collection_by_due_month(loans, repayments, as_of, daily_rate)
+
+
+def item_circulation_stats(spark, tables_dir, as_of=P.AS_OF):
+    holdings, loans = _t(spark, tables_dir, "holdings", "loans")
+    return circulation.item_circulation_stats(holdings, loans, as_of)
+
+
+def item_type_late_rates(spark, tables_dir, as_of=P.AS_OF):
+    holdings, loans = _t(spark, tables_dir, "holdings", "loans")
+    return circulation.item_type_late_rates(holdings, loans, as_of)
+
+
+def monthly_circulation(spark, tables_dir, as_of=P.AS_OF):
+    (loans,) = _t(spark, tables_dir, "loans")
+    return circulation.monthly_circulation(loans, as_of)
+
+
+def active_members_by_month(spark, tables_dir, first_month=P.FIRST_MONTH,
+                            last_month=P.LAST_MONTH):
+    (members,) = _t(spark, tables_dir, "members")
+    return circulation.active_members_by_month(members, first_month, last_month)
+
+
+def items_out_on_date(spark, tables_dir, as_of=P.AS_OF):
+    holdings, loans = _t(spark, tables_dir, "holdings", "loans")
+    return circulation.items_out_on_date(holdings, loans, as_of)
+
+
+def daily_items_out(spark, tables_dir, first_day=P.FIRST_DAY, last_day=P.LAST_DAY):
+    (loans,) = _t(spark, tables_dir, "loans")
+    return circulation.daily_items_out(loans, first_day, last_day)
+
+
+def member_peak_concurrent_loans(spark, tables_dir, as_of=P.AS_OF):
+    (loans,) = _t(spark, tables_dir, "loans")
+    return circulation.member_peak_concurrent_loans(loans, as_of)
+
+
+def top_items_by_month(spark, tables_dir, as_of=P.AS_OF, k=P.TOP_K):
+    holdings, loans = _t(spark, tables_dir, "holdings", "loans")
+    return circulation.top_items_by_month(holdings, loans, as_of, k)
+
+
+def overdue_notices(spark, tables_dir, as_of=P.AS_OF, daily_rate=P.DAILY_RATE):
+    members, loans = _t(spark, tables_dir, "members", "loans")
+    return circulation.overdue_notices(members, loans, as_of, daily_rate)
+
+
+def repeat_late_borrowers(spark, tables_dir, as_of=P.AS_OF, n=P.REPEAT_LATE_MIN):
+    members, loans = _t(spark, tables_dir, "members", "loans")
+    return circulation.repeat_late_borrowers(members, loans, as_of, n)
+
+
+def late_return_streaks(spark, tables_dir, as_of=P.AS_OF):
+    (loans,) = _t(spark, tables_dir, "loans")
+    return circulation.late_return_streaks(loans, as_of)
+
+
+def member_loan_history(spark, tables_dir, as_of=P.AS_OF):
+    members, holdings, loans = _t(spark, tables_dir, "members", "holdings", "loans")
+    return circulation.member_loan_history(members, holdings, loans, as_of)

@@ -7,12 +7,15 @@ suite runs them on an independent SQL engine and compares results.
 
 from __future__ import annotations
 
-from lendwise.operators import balances, clean, reports, status
+from lendwise.operators import balances, circulation, clean, reports, status
 from lendwise.plans import params as P
 
 
 def _with_prefix(body: str, **extra) -> str:
-    values = {"as_of": P.AS_OF.isoformat(), "rate": str(P.DAILY_RATE), **extra}
+    values = {"as_of": P.AS_OF.isoformat(), "rate": str(P.DAILY_RATE),
+              "first_month": P.FIRST_MONTH.isoformat(), "last_month": P.LAST_MONTH.isoformat(),
+              "first_day": P.FIRST_DAY.isoformat(), "last_day": P.LAST_DAY.isoformat(),
+              "k": P.TOP_K, "n": P.REPEAT_LATE_MIN, **extra}
     return clean.CANONICAL_SQL.format(**values) + body.format(**values)
 
 
@@ -39,4 +42,16 @@ def reference_sql() -> dict[str, str]:
                                          threshold=str(P.BLOCK_THRESHOLD)),
         "withdrawn_members_with_debt": _with_prefix(balances.WITHDRAWN_MEMBERS_WITH_DEBT_SQL),
         "fine_collection_by_due_month": _with_prefix(balances.FINE_COLLECTION_BY_DUE_MONTH_SQL),
+        "item_circulation_stats": _with_prefix(circulation.ITEM_CIRCULATION_STATS_SQL),
+        "item_type_late_rates": _with_prefix(circulation.ITEM_TYPE_LATE_RATES_SQL),
+        "monthly_circulation": _with_prefix(circulation.MONTHLY_CIRCULATION_SQL),
+        "active_members_by_month": _with_prefix(circulation.ACTIVE_MEMBERS_BY_MONTH_SQL),
+        "items_out_on_date": _with_prefix(circulation.ITEMS_OUT_ON_DATE_SQL),
+        "daily_items_out": _with_prefix(circulation.DAILY_ITEMS_OUT_SQL),
+        "member_peak_concurrent_loans": _with_prefix(circulation.MEMBER_PEAK_CONCURRENT_LOANS_SQL),
+        "top_items_by_month": _with_prefix(circulation.TOP_ITEMS_BY_MONTH_SQL),
+        "overdue_notices": _with_prefix(circulation.OVERDUE_NOTICES_SQL),
+        "repeat_late_borrowers": _with_prefix(circulation.REPEAT_LATE_BORROWERS_SQL),
+        "late_return_streaks": _with_prefix(circulation.LATE_RETURN_STREAKS_SQL),
+        "member_loan_history": _with_prefix(circulation.MEMBER_LOAN_HISTORY_SQL),
     }
