@@ -8,7 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.operators import balances, circulation, reports, status
+from lendwise.operators import balances, circulation, integrity, reports, status
+from lendwise.operators import changes as changes_ops
+from lendwise.operators import clean as clean_ops
+from lendwise.schemas import REPAYMENT_COLUMNS
+from lendwise.session import new_work_dir
+from lendwise.sources import ingest, storage
 from lendwise.plans import params as P
 from lendwise.sources.tables import read_table
 
@@ -172,3 +177,66 @@ def late_return_streaks(spark, tables_dir, as_of=P.AS_OF):
 def member_loan_history(spark, tables_dir, as_of=P.AS_OF):
     members, holdings, loans = _t(spark, tables_dir, "members", "holdings", "loans")
     return circulation.member_loan_history(members, holdings, loans, as_of)
+
+
+def _write_version_and_read(df, root):
+    path = storage.write_new_version(df, root)
+    return df.sparkSession.read.parquet(path)
+
+
+def members_apply_changes(spark, tables_dir, output_root=None):
+    """Write the register with every change applied as a new version; return it."""
+    members, changes = _t(spark, tables_dir, "members", "member_changes")
+    root = output_root or new_work_dir(spark, "members")
+    return _write_version_and_read(changes_ops.members_apply_changes(members, changes), root)
+
+
+def members_register_at(spark, tables_dir, instant=P.REGISTER_INSTANT):
+    members, changes = _t(spark, tables_dir, "members", "member_changes")
+    return changes_ops.members_register_at(members, changes, instant)
+
+
+def loans_apply_transactions(spark, tables_dir, output_root=None):
+    """Write the new loan table version and the quarantined scans; return the loans."""
+    loans, checkouts, returns = _t(spark, tables_dir, "loans", "checkouts", "loan_returns")
+    applied, quarantine = changes_ops.loans_apply_transactions(loans, checkouts, returns)
+    root = output_root or new_work_dir(spark, "loans")
+    storage.write_new_version(quarantine, f"{root}/quarantine")
+    return _write_version_and_read(applied, f"{root}/loans")
+
+
+def repayments_record(spark, tables_dir, instant=P.RECORD_INSTANT, output_root=None):
+    """Record payments received before ``instant``, then append the later batch."""
+    (repayments,) = _t(spark, tables_dir, "repayments")
+    recorded, batch = changes_ops.split_by_arrival(repayments, instant)
+    root = output_root or new_work_dir(spark, "repayments")
+    first = storage.write_new_version(
+        clean_ops.distinct_payments(recorded).select(*REPAYMENT_COLUMNS), root)
+    table = spark.read.parquet(first)
+    return _write_version_and_read(changes_ops.repayments_record(table, batch), root)
+
+
+def repayment_batch_ingest(spark, tables_dir, output_root=None):
+    """Validate the repayments as one batch; quarantine bad payments, record the rest."""
+    repayments, loans = _t(spark, tables_dir, "repayments", "loans")
+    root = output_root or new_work_dir(spark, "repayment-ingest")
+    return ingest.ingest_repayment_batch(repayments, loans, f"{root}/recorded",
+                                         f"{root}/quarantine")
+
+
+def loans_clean(spark, tables_dir, output_root=None):
+    """Write the clean loan table and the quarantined conflicting ids; return the clean one."""
+    (loans,) = _t(spark, tables_dir, "loans")
+    clean_df, quarantine = clean_ops.loans_clean(loans)
+    root = output_root or new_work_dir(spark, "loans-clean")
+    storage.write_new_version(quarantine, f"{root}/quarantine")
+    return _write_version_and_read(clean_df, f"{root}/loans")
+
+
+def integrity_violations(spark, tables_dir, output_root=None):
+    """Write the violation report and return it."""
+    members, holdings, loans, repayments = _t(spark, tables_dir, "members", "holdings", "loans",
+                                              "repayments")
+    root = output_root or new_work_dir(spark, "violations")
+    report = integrity.integrity_violations(members, holdings, loans, repayments)
+    return _write_version_and_read(report, root)

@@ -7,7 +7,7 @@ suite runs them on an independent SQL engine and compares results.
 
 from __future__ import annotations
 
-from lendwise.operators import balances, circulation, clean, reports, status
+from lendwise.operators import balances, changes, circulation, clean, integrity, reports, status
 from lendwise.plans import params as P
 
 
@@ -19,6 +19,10 @@ def _with_prefix(body: str, **extra) -> str:
     return clean.CANONICAL_SQL.format(**values) + body.format(**values)
 
 
+def _plain(body: str, **values) -> str:
+    return body.format(**values)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> SQL with the defaults of :mod:`lendwise.plans.params`."""
     return {
@@ -54,4 +58,14 @@ def reference_sql() -> dict[str, str]:
         "repeat_late_borrowers": _with_prefix(circulation.REPEAT_LATE_BORROWERS_SQL),
         "late_return_streaks": _with_prefix(circulation.LATE_RETURN_STREAKS_SQL),
         "member_loan_history": _with_prefix(circulation.MEMBER_LOAN_HISTORY_SQL),
+        "members_apply_changes": _plain(changes.MEMBERS_APPLY_CHANGES_SQL, change_filter=""),
+        "members_register_at": _plain(
+            changes.MEMBERS_APPLY_CHANGES_SQL,
+            change_filter=f"WHERE changed_at <= TIMESTAMPTZ '{P.REGISTER_INSTANT.isoformat()}'"),
+        "loans_apply_transactions": _plain(changes.LOANS_APPLY_TRANSACTIONS_SQL),
+        "repayments_record": _plain(changes.REPAYMENTS_RECORD_SQL,
+                                    instant=P.RECORD_INSTANT.isoformat()),
+        "repayment_batch_ingest": _plain(changes.REPAYMENT_BATCH_INGEST_SQL),
+        "loans_clean": _plain(changes.LOANS_CLEAN_SQL),
+        "integrity_violations": _plain(integrity.INTEGRITY_VIOLATIONS_SQL),
     }
