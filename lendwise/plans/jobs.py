@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.operators import balances, circulation, integrity, reports, status
+from lendwise.operators import (balances, circulation, estimates, identity, integrity, reports,
+                                statements, status)
 from lendwise.operators import changes as changes_ops
 from lendwise.operators import clean as clean_ops
 from lendwise.schemas import REPAYMENT_COLUMNS
-from lendwise.session import new_work_dir
+from lendwise.session import ensure_checkpoint_dir, new_work_dir
 from lendwise.sources import ingest, storage
 from lendwise.plans import params as P
 from lendwise.sources.tables import read_table
@@ -240,3 +241,45 @@ def integrity_violations(spark, tables_dir, output_root=None):
     root = output_root or new_work_dir(spark, "violations")
     report = integrity.integrity_violations(members, holdings, loans, repayments)
     return _write_version_and_read(report, root)
+
+
+def loan_duration_quantiles(spark, tables_dir, as_of=P.AS_OF):
+    holdings, loans = _t(spark, tables_dir, "holdings", "loans")
+    return estimates.loan_duration_quantiles(holdings, loans, as_of)
+
+
+def overdue_days_quantiles(spark, tables_dir, as_of=P.AS_OF):
+    (loans,) = _t(spark, tables_dir, "loans")
+    return estimates.overdue_days_quantiles(loans, as_of)
+
+
+def approx_distinct_borrowers_by_month(spark, tables_dir):
+    loans, checkouts = _t(spark, tables_dir, "loans", "checkouts")
+    return estimates.approx_distinct_borrowers_by_month(loans, checkouts)
+
+
+def approx_top_items(spark, tables_dir, as_of=P.AS_OF, share=P.TOP_ITEM_SHARE):
+    (loans,) = _t(spark, tables_dir, "loans")
+    return estimates.approx_top_items(loans, as_of, share)
+
+
+def duplicate_member_candidates(spark, tables_dir):
+    (members,) = _t(spark, tables_dir, "members")
+    return identity.duplicate_member_candidates(members)
+
+
+def member_identity_clusters(spark, tables_dir):
+    members, loans = _t(spark, tables_dir, "members", "loans")
+    ensure_checkpoint_dir(spark)
+    return identity.member_identity_clusters(members, loans)
+
+
+def member_monthly_statement(spark, tables_dir, as_of=P.AS_OF, daily_rate=P.DAILY_RATE):
+    loans, repayments = _t(spark, tables_dir, "loans", "repayments")
+    return statements.member_monthly_statement(loans, repayments, as_of, daily_rate)
+
+
+def fines_snapshot_diff(spark, tables_dir, date_a=P.DIFF_FROM, date_b=P.AS_OF,
+                        daily_rate=P.DAILY_RATE):
+    (loans,) = _t(spark, tables_dir, "loans")
+    return statements.fines_snapshot_diff(loans, date_a, date_b, daily_rate)

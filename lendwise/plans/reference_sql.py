@@ -7,7 +7,8 @@ suite runs them on an independent SQL engine and compares results.
 
 from __future__ import annotations
 
-from lendwise.operators import balances, changes, circulation, clean, integrity, reports, status
+from lendwise.operators import (balances, changes, circulation, clean, estimates, integrity,
+                                reports, statements, status)
 from lendwise.plans import params as P
 
 
@@ -68,4 +69,10 @@ def reference_sql() -> dict[str, str]:
         "repayment_batch_ingest": _plain(changes.REPAYMENT_BATCH_INGEST_SQL),
         "loans_clean": _plain(changes.LOANS_CLEAN_SQL),
         "integrity_violations": _plain(integrity.INTEGRITY_VIOLATIONS_SQL),
+        "approx_top_items": _with_prefix(estimates.APPROX_TOP_ITEMS_SQL,
+                                         share=P.TOP_ITEM_SHARE),
+        "member_monthly_statement": _with_prefix(statements.MEMBER_MONTHLY_STATEMENT_SQL),
+        "fines_snapshot_diff": _with_prefix(statements.FINES_SNAPSHOT_DIFF_SQL,
+                                            date_a=P.DIFF_FROM.isoformat(),
+                                            date_b=P.AS_OF.isoformat()),
     }
