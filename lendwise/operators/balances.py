@@ -34,16 +34,18 @@ def repaid_per_loan(repayments: DataFrame, as_of) -> DataFrame:
                  F.min("paid_on").alias("first_paid_on")))
 
 
-def loan_ledger(loans: DataFrame, repayments: DataFrame, as_of, daily_rate) -> DataFrame:
+def loan_ledger(loans: DataFrame, repayments: DataFrame, as_of, daily_rate,
+                clean_loans: DataFrame | None = None) -> DataFrame:
     """One row per canonical loan and per loan_id with counted payments.
 
     Columns: loan_id, member_id (null for unknown or ambiguous loans), item_id,
     loaned_on, due_on, returned_on (hidden after as_of), visible, overdue_days,
     fined, repaid, paid (whether any counted payment exists), first_paid_on,
-    outstanding, credit.
+    outstanding, credit.  ``clean_loans`` may pass canonical loans already
+    computed (and checkpointed) by the caller.
     """
     d = date_lit(as_of)
-    clean = canonical_loans(loans)
+    clean = clean_loans if clean_loans is not None else canonical_loans(loans)
     visible = F.col("loaned_on") <= d
     per_loan = (clean
                 .withColumn("returned_on", visible_return(as_of))

@@ -15,6 +15,7 @@ from lendwise.operators import clean as clean_ops
 from lendwise.schemas import REPAYMENT_COLUMNS
 from lendwise.session import ensure_checkpoint_dir, new_work_dir
 from lendwise.sources import ingest, storage
+from lendwise.plans import closing
 from lendwise.plans import params as P
 from lendwise.sources.tables import read_table
 
@@ -283,3 +284,24 @@ def fines_snapshot_diff(spark, tables_dir, date_a=P.DIFF_FROM, date_b=P.AS_OF,
                         daily_rate=P.DAILY_RATE):
     (loans,) = _t(spark, tables_dir, "loans")
     return statements.fines_snapshot_diff(loans, date_a, date_b, daily_rate)
+
+
+def fines_snapshot(spark, tables_dir, as_of=P.AS_OF, daily_rate=P.DAILY_RATE, output_root=None):
+    (loans,) = _t(spark, tables_dir, "loans")
+    root = output_root or new_work_dir(spark, "fines")
+    return closing.fines_snapshot(loans, root, as_of, daily_rate)
+
+
+def fines_snapshot_backfill(spark, tables_dir, first_month=P.FIRST_MONTH, last_month=P.LAST_MONTH,
+                            daily_rate=P.DAILY_RATE, output_root=None):
+    (loans,) = _t(spark, tables_dir, "loans")
+    root = output_root or new_work_dir(spark, "fines-backfill")
+    return closing.fines_snapshot_backfill(loans, root, first_month, last_month, daily_rate)
+
+
+def daily_fines_close(spark, tables_dir, as_of=P.AS_OF, daily_rate=P.DAILY_RATE,
+                      output_root=None):
+    members, holdings, loans, repayments = _t(spark, tables_dir, "members", "holdings", "loans",
+                                              "repayments")
+    root = output_root or new_work_dir(spark, "close")
+    return closing.daily_fines_close(members, holdings, loans, repayments, as_of, daily_rate, root)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from lendwise.operators import (balances, changes, circulation, clean, estimates, integrity,
                                 reports, statements, status)
+from lendwise.plans import closing
 from lendwise.plans import params as P
 
 
@@ -69,6 +70,11 @@ def reference_sql() -> dict[str, str]:
         "repayment_batch_ingest": _plain(changes.REPAYMENT_BATCH_INGEST_SQL),
         "loans_clean": _plain(changes.LOANS_CLEAN_SQL),
         "integrity_violations": _plain(integrity.INTEGRITY_VIOLATIONS_SQL),
+        "fines_snapshot": _with_prefix(closing.FINES_SNAPSHOT_SQL),
+        "fines_snapshot_backfill": _with_prefix(closing.FINES_SNAPSHOT_BACKFILL_SQL),
+        "daily_fines_close": _with_prefix(
+            balances.MEMBER_BALANCES_SQL.replace(
+                "SELECT coalesce(m.member_id", "SELECT DATE '{as_of}' AS as_of, coalesce(m.member_id")),
         "approx_top_items": _with_prefix(estimates.APPROX_TOP_ITEMS_SQL,
                                          share=P.TOP_ITEM_SHARE),
         "member_monthly_statement": _with_prefix(statements.MEMBER_MONTHLY_STATEMENT_SQL),
