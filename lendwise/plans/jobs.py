@@ -14,10 +14,10 @@ from lendwise.operators import changes as changes_ops
 from lendwise.operators import clean as clean_ops
 from lendwise.schemas import REPAYMENT_COLUMNS
 from lendwise.session import ensure_checkpoint_dir, new_work_dir
-from lendwise.sources import ingest, storage
+from lendwise.sources import ingest, loaders, storage
 from lendwise.plans import closing
 from lendwise.plans import params as P
-from lendwise.sources.tables import read_table
+from lendwise.sources.tables import read_table, table_path
 
 
 def _t(spark, tables_dir, *names):
@@ -305,3 +305,23 @@ def daily_fines_close(spark, tables_dir, as_of=P.AS_OF, daily_rate=P.DAILY_RATE,
                                               "repayments")
     root = output_root or new_work_dir(spark, "close")
     return closing.daily_fines_close(members, holdings, loans, repayments, as_of, daily_rate, root)
+
+
+def members_load(spark, tables_dir, fmt="parquet", output_path=None):
+    return loaders.members_load(spark, table_path(tables_dir, "members"), fmt,
+                                output_path or new_work_dir(spark, "members-typed"))
+
+
+def catalog_load(spark, tables_dir, fmt="parquet", output_path=None):
+    return loaders.catalog_load(spark, table_path(tables_dir, "holdings"), fmt,
+                                output_path or new_work_dir(spark, "holdings-typed"))
+
+
+def loans_load(spark, tables_dir, fmt="parquet", output_path=None):
+    return loaders.loans_load(spark, table_path(tables_dir, "loans"), fmt,
+                              output_path or new_work_dir(spark, "loans-typed"))
+
+
+def repayments_load(spark, tables_dir, fmt="parquet", output_path=None):
+    return loaders.repayments_load(spark, table_path(tables_dir, "repayments"), fmt,
+                                   output_path or new_work_dir(spark, "repayments-typed"))

@@ -75,6 +75,10 @@ def reference_sql() -> dict[str, str]:
         "daily_fines_close": _with_prefix(
             balances.MEMBER_BALANCES_SQL.replace(
                 "SELECT coalesce(m.member_id", "SELECT DATE '{as_of}' AS as_of, coalesce(m.member_id")),
+        "members_load": "SELECT member_id, member_name, enrolled_on, withdrawn_on FROM members",
+        "catalog_load": "SELECT item_id, title, item_type FROM holdings",
+        "loans_load": "SELECT loan_id, member_id, item_id, loaned_on, due_on, returned_on FROM loans",
+        "repayments_load": "SELECT repayment_id, loan_id, paid_on, amount, received_at FROM repayments",
         "approx_top_items": _with_prefix(estimates.APPROX_TOP_ITEMS_SQL,
                                          share=P.TOP_ITEM_SHARE),
         "member_monthly_statement": _with_prefix(statements.MEMBER_MONTHLY_STATEMENT_SQL),
