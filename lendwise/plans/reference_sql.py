@@ -11,6 +11,7 @@ from lendwise.operators import (balances, changes, circulation, clean, estimates
                                 reports, statements, status)
 from lendwise.plans import closing
 from lendwise.plans import params as P
+from lendwise.streaming import repayments as repayment_streams
 
 
 def _with_prefix(body: str, **extra) -> str:
@@ -79,6 +80,11 @@ def reference_sql() -> dict[str, str]:
         "catalog_load": "SELECT item_id, title, item_type FROM holdings",
         "loans_load": "SELECT loan_id, member_id, item_id, loaned_on, due_on, returned_on FROM loans",
         "repayments_load": "SELECT repayment_id, loan_id, paid_on, amount, received_at FROM repayments",
+        "repayment_monitor_stream": _plain(repayment_streams.REPAYMENT_MONITOR_SQL),
+        "repayment_stream_ingest": _plain(repayment_streams.REPAYMENT_STREAM_INGEST_SQL),
+        "live_total_repaid_stream": _plain(repayment_streams.LIVE_TOTAL_REPAID_SQL),
+        "member_changes_stream_apply": _plain(changes.MEMBERS_APPLY_CHANGES_SQL, change_filter=""),
+        "circulation_stream_apply": _plain(changes.LOANS_APPLY_TRANSACTIONS_SQL),
         "approx_top_items": _with_prefix(estimates.APPROX_TOP_ITEMS_SQL,
                                          share=P.TOP_ITEM_SHARE),
         "member_monthly_statement": _with_prefix(statements.MEMBER_MONTHLY_STATEMENT_SQL),

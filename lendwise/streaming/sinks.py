@@ -1,0 +1,48 @@
+"""Micro-batch sinks that survive restarts without loss or double counting.
+
+Each micro-batch is written to its own folder ``<root>/batch_id=<n>`` in
+overwrite mode.  Spark replays a batch whose commit did not reach the
+checkpoint with the same id and the same input, so a replay simply
+rewrites that folder: the log holds every batch exactly once.  Readers
+merge the log (merge-on-read), which keeps each micro-batch's write
+proportional to the batch, not to the whole table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from lendwise.sources import storage
+
+
+def batch_dir(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch_id={batch_id}"
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(batch_dir(root, batch_id))
+
+
+def read_log(spark: SparkSession, root: str, schema) -> DataFrame:
+    """All logged batches with a ``batch_id`` column (empty if none yet)."""
+    if not any(n.startswith("batch_id=") for n in storage.list_names(spark, root)):
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("long"))
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+    return spark.read.schema(full).option("basePath", root).parquet(root)
+
+
+def read_log_before(spark: SparkSession, root: str, schema, batch_id: int) -> DataFrame:
+    """Batches logged before ``batch_id`` (a replayed batch must not see itself)."""
+    return read_log(spark, root, schema).where(F.col("batch_id") < batch_id)
+
+
+def run_to_end(writer, trigger_once: bool = True):
+    """Start a stream, process everything available, and wait for it to stop."""
+    query = (writer.trigger(availableNow=True) if trigger_once else writer).start()
+    query.awaitTermination()
+    exc = query.exception()
+    if exc is not None:
+        raise exc
+    return query

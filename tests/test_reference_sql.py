@@ -6,7 +6,7 @@ nulls, repeated rows and repeated keys.
 
 import pytest
 
-from lendwise.plans import jobs
+from lendwise.plans import jobs, streams
 from lendwise.plans.reference_sql import reference_sql
 from tests.compare import assert_same
 
@@ -17,4 +17,5 @@ SQL = reference_sql()
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_sql(spark, data_root, name, dataset):
     tables_dir = f"{data_root}/{dataset}"
-    assert_same(getattr(jobs, name)(spark, tables_dir), tables_dir, SQL[name])
+    job = getattr(jobs, name, None) or getattr(streams, name)
+    assert_same(job(spark, tables_dir), tables_dir, SQL[name])
