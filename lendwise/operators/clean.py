@@ -5,8 +5,8 @@ more different rows is ambiguous and left out.  Payments: rows equal in
 (repayment_id, loan_id, paid_on, amount) are one payment whatever their
 received_at, and a repayment_id with differing content is left out.
 
-Both are one hash aggregation on the id: min and max of the row's struct
-are equal exactly when every row of the id is the same, so a single
+Both are one hash aggregation on the id: every row of the id is the same
+exactly when each column holds a single value across them, so a single
 shuffle (with map-side partial aggregation) both removes repeats and finds
 conflicts.  The output stays hash-partitioned by the id, which later joins
 and aggregations on that id reuse.
@@ -22,11 +22,25 @@ from lendwise.schemas import LOAN_COLUMNS
 
 
 def _single_version(df: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
-    """One row per key whose rows are all identical over value_cols."""
-    row = F.struct(*[F.col(c) for c in value_cols])
-    agg = df.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    return (agg.where(F.col("_lo").eqNullSafe(F.col("_hi")))
-            .select(key, *[F.col(f"_lo.{c}").alias(c) for c in value_cols]))
+    """One row per key whose rows are all identical over value_cols.
+
+    Rows of a key are identical exactly when every column holds a single
+    value across them: its min equals its max and it is null in all rows or
+    in none.  Min, max and count of fixed-width columns keep the aggregation
+    in Spark's hash aggregate (a struct-valued min/max would force a sort).
+    """
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for c in value_cols:
+        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"),
+                 F.count(c).alias(f"_cnt_{c}")]
+    agg = df.groupBy(key).agg(*aggs)
+    single = [(F.col(f"_cnt_{c}") == 0)
+              | ((F.col(f"_cnt_{c}") == F.col("_n")) & (F.col(f"_min_{c}") == F.col(f"_max_{c}")))
+              for c in value_cols]
+    cond = single[0]
+    for more in single[1:]:
+        cond = cond & more
+    return agg.where(cond).select(key, *[F.col(f"_min_{c}").alias(c) for c in value_cols])
 
 
 def canonical_loans(loans: DataFrame) -> DataFrame:
