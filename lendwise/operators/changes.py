@@ -63,18 +63,19 @@ def loans_apply_transactions(loans: DataFrame, checkouts: DataFrame,
     loan ids found nowhere go to the quarantine.
     """
     base = loans.select(*LOAN_COLUMNS).distinct()
-    known_ids = base.select("loan_id").distinct()
     fresh = (checkouts.select(*[c for c in LOAN_COLUMNS if c != "returned_on"]).distinct()
-             .join(known_ids, "loan_id", "left_anti")
+             .join(loans.select("loan_id"), "loan_id", "left_anti")
              .withColumn("returned_on", F.lit(None).cast("date")))
-    rows = base.unionByName(fresh)
     first_scan = returns.groupBy("loan_id").agg(F.min("returned_on").alias("_scan"))
-    applied = (rows.join(first_scan, "loan_id", "left")
+    applied = (base.unionByName(fresh).join(first_scan, "loan_id", "left")
                .withColumn("returned_on", F.coalesce(F.col("returned_on"), F.col("_scan")))
                .select(*LOAN_COLUMNS))
-    all_ids = rows.select("loan_id").distinct()
+    # Ids of the new table are the ids of the loans and of all checkouts (a
+    # checkout whose id is already a loan adds no new id), read from the raw
+    # feeds so the quarantine does not rebuild the table.
+    known = loans.select("loan_id").unionByName(checkouts.select("loan_id"))
     quarantine = (returns.select("loan_id", "returned_on").distinct()
-                  .join(all_ids, "loan_id", "left_anti"))
+                  .join(known, "loan_id", "left_anti"))
     return applied, quarantine
 
 

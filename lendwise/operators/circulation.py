@@ -139,43 +139,42 @@ def daily_items_out(loans: DataFrame, first_day, last_day) -> DataFrame:
     """For every day in range: loans out and members with a loan out at day end,
     loans made and loans returned that day.
 
-    A loan is out on [loaned_on, returned_on).  Per member, loans out are a
-    running level over the member's own days (one row per day, so a member
-    with a huge share of loans is still a small window); a member is out
-    while that level is positive.  Member and loan level changes are then
+    A loan is out on [loaned_on, returned_on).  Each canonical loan becomes
+    a checkout event and a return event (one scan); per member, loans out
+    are a running level over the member's own days (one row per day, so a
+    member with a huge share of loans is still a small window), and a
+    member is out while that level is positive.  Level changes are then
     summed per day and run over the calendar.
     """
     spark = loans.sparkSession
-    clean = canonical_loans(loans)
     holds = F.col("returned_on").isNull() | (F.col("returned_on") > F.col("loaned_on"))
-    loan_events = clean.where(holds).select(
-        "member_id", F.explode(F.array(
-            F.struct(F.col("loaned_on").alias("day"), F.lit(1).alias("delta")),
-            F.struct(F.col("returned_on").alias("day"), F.lit(-1).alias("delta")))).alias("e")
-    ).where(F.col("e.day").isNotNull()).select("member_id", "e.day", "e.delta")
-    levels = running_level(loan_events, "member_id", "day", "delta", "level")
-    prev = F.lag("level", 1, 0).over(Window.partitionBy("member_id").orderBy("day"))
-    member_changes = (levels.withColumn("_prev", prev)
-                      .select("day", (F.when((F.col("level") > 0) & (F.col("_prev") <= 0), 1)
-                                      .when((F.col("level") <= 0) & (F.col("_prev") > 0), -1)
-                                      .otherwise(0)).alias("member_delta"),
-                              (F.col("level") - F.col("_prev")).alias("loan_delta")))
-    made_ret = clean.select(F.explode(F.array(
-        F.struct(F.col("loaned_on").alias("day"), F.lit(1).alias("made"), F.lit(0).alias("ret")),
-        F.struct(F.col("returned_on").alias("day"), F.lit(0).alias("made"), F.lit(1).alias("ret"))
-    )).alias("e")).where(F.col("e.day").isNotNull()).select("e.*")
+    events = (canonical_loans(loans).select("member_id", F.explode(F.array(
+        F.struct(F.col("loaned_on").alias("day"), F.when(holds, 1).otherwise(0).alias("delta"),
+                 F.lit(1).alias("made"), F.lit(0).alias("ret")),
+        F.struct(F.col("returned_on").alias("day"), F.when(holds, -1).otherwise(0).alias("delta"),
+                 F.lit(0).alias("made"), F.lit(1).alias("ret")))).alias("e"))
+        .where(F.col("e.day").isNotNull()).select("member_id", "e.*"))
+    per_member_day = (events.groupBy("member_id", "day")
+                      .agg(F.sum("delta").alias("delta"), F.sum("made").alias("made"),
+                           F.sum("ret").alias("ret")))
+    by_day = Window.partitionBy("member_id").orderBy("day")
+    level = F.sum("delta").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    leveled = per_member_day.withColumn("level", level)
+    prev = F.lag("level", 1, 0).over(by_day)
+    changes = leveled.select(
+        "day", "delta", "made", "ret",
+        F.when((F.col("level") > 0) & (prev <= 0), 1)
+        .when((F.col("level") <= 0) & (prev > 0), -1).otherwise(0).alias("member_delta"))
     days = _calendar(spark, first_day, last_day, "day", "day")
-    per_day = (member_changes.select("day", "member_delta", "loan_delta",
-                                     F.lit(0).alias("made"), F.lit(0).alias("ret"))
-               .unionByName(made_ret.select("day", F.lit(0).alias("member_delta"),
-                                            F.lit(0).alias("loan_delta"), "made", "ret"))
-               .unionByName(days.select("day", *[F.lit(0).alias(c) for c in
-                                                 ("member_delta", "loan_delta", "made", "ret")]))
-               .groupBy("day").agg(*[F.sum(c).alias(c) for c in
-                                     ("member_delta", "loan_delta", "made", "ret")]))
+    zeros = days.select("day", *[F.lit(0).cast("bigint").alias(c)
+                                 for c in ("delta", "made", "ret", "member_delta")])
+    per_day = (changes.select("day", *[F.col(c).cast("bigint") for c in
+                                       ("delta", "made", "ret", "member_delta")])
+               .unionByName(zeros).groupBy("day")
+               .agg(*[F.sum(c).alias(c) for c in ("delta", "made", "ret", "member_delta")]))
     # One row per calendar day: a single ordered window is small here.
     upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = per_day.select("day", F.sum("loan_delta").over(upto).alias("loans_out"),
+    running = per_day.select("day", F.sum("delta").over(upto).alias("loans_out"),
                              F.sum("member_delta").over(upto).alias("members_out"),
                              "made", "ret")
     return (running.join(days, "day")

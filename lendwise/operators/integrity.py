@@ -2,64 +2,78 @@
 
 One row per distinct (rule, table_name, row_key), where row_key is the id
 of the offending row in table_name.  Rules whose compared columns are null
-do not fire.  Link checks are anti joins; a member holding a large share of
-the loans makes the loans side of the member join skewed, which adaptive
-execution splits (left anti and left outer joins can split their left side).
+do not fire.  A member holding a large share of the loans makes the loans
+side of the member lookup skewed; adaptive execution splits skewed
+partitions of the left side of a left outer join.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _v(df: DataFrame, rule: str, table: str, key: str) -> DataFrame:
-    return df.select(F.lit(rule).alias("rule"), F.lit(table).alias("table_name"),
-                     F.col(key).cast("bigint").alias("row_key"))
+def _rules(df: DataFrame, table: str, key: str, checks: list[tuple[str, Column]]) -> DataFrame:
+    """One pass over ``df``: an array of the rules each row breaks, exploded."""
+    broken = F.filter(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in checks]),
+                      lambda r: r.isNotNull())
+    return (df.select(F.col(key).cast("bigint").alias("row_key"), broken.alias("_rules"))
+            .where(F.size("_rules") > 0)
+            .select(F.explode("_rules").alias("rule"), F.lit(table).alias("table_name"),
+                    "row_key"))
 
 
 def _duplicates(df: DataFrame, table: str, key: str) -> DataFrame:
     dup = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return _v(dup, "duplicate_key", table, key)
+    return dup.select(F.lit("duplicate_key").alias("rule"), F.lit(table).alias("table_name"),
+                      F.col(key).cast("bigint").alias("row_key"))
 
 
 def integrity_violations(members: DataFrame, holdings: DataFrame, loans: DataFrame,
                          repayments: DataFrame) -> DataFrame:
-    """Every breach of the key, link, date and money rules."""
-    member_ids = members.select("member_id").distinct()
-    item_ids = holdings.select("item_id").distinct()
-    loan_starts = loans.groupBy("loan_id").agg(F.max("loaned_on").alias("_latest_start"))
-    spans = members.select("member_id", "enrolled_on", "withdrawn_on")
-    outside = (loans.select("loan_id", "member_id", "loaned_on").join(spans, "member_id")
-               .where(F.col("enrolled_on").isNotNull()
-                      & ((F.col("loaned_on") < F.col("enrolled_on"))
-                         | (F.col("loaned_on") >= F.col("withdrawn_on")))))
-    parts = [
-        _v(members.where(F.col("member_name").isNull() | F.col("enrolled_on").isNull()),
-           "missing_required", "members", "member_id"),
-        _v(holdings.where(F.col("title").isNull()), "missing_required", "holdings", "item_id"),
-        _v(loans.where(F.col("due_on").isNull()), "missing_required", "loans", "loan_id"),
-        _duplicates(members, "members", "member_id"),
-        _duplicates(holdings, "holdings", "item_id"),
-        _duplicates(loans, "loans", "loan_id"),
-        _duplicates(repayments, "repayments", "repayment_id"),
-        _v(loans.join(member_ids, "member_id", "left_anti"), "unknown_member", "loans", "loan_id"),
-        _v(loans.join(item_ids, "item_id", "left_anti"), "unknown_item", "loans", "loan_id"),
-        _v(repayments.join(loan_starts, "loan_id", "left_anti"),
-           "unknown_loan", "repayments", "repayment_id"),
-        _v(members.where(F.col("withdrawn_on") < F.col("enrolled_on")),
-           "withdrawn_before_enrolled", "members", "member_id"),
-        _v(loans.where(F.col("due_on") < F.col("loaned_on")), "due_before_loaned", "loans", "loan_id"),
-        _v(loans.where(F.col("returned_on") < F.col("loaned_on")),
-           "returned_before_loaned", "loans", "loan_id"),
-        _v(repayments.join(loan_starts, "loan_id").where(F.col("paid_on") < F.col("_latest_start")),
-           "paid_before_loaned", "repayments", "repayment_id"),
-        _v(outside, "loan_outside_membership", "loans", "loan_id"),
-        _v(repayments.where(F.col("amount") <= 0), "non_positive_amount", "repayments",
-           "repayment_id"),
-    ]
+    """Every breach of the key, link, date and money rules.
+
+    Each table is read once for its row rules: loans are joined to members
+    and holdings (left joins carrying a "found" flag) and every rule of a
+    loan is evaluated on that joined row, so the loans are shuffled for the
+    member and item lookups once, not once per rule.
+    """
+    c = F.col
+    member_rows = _rules(members, "members", "member_id", [
+        ("missing_required", c("member_name").isNull() | c("enrolled_on").isNull()),
+        ("withdrawn_before_enrolled", c("withdrawn_on") < c("enrolled_on")),
+    ])
+    holding_rows = _rules(holdings, "holdings", "item_id", [
+        ("missing_required", c("title").isNull()),
+    ])
+    spans = members.select("member_id", c("enrolled_on").alias("_enrolled"),
+                           c("withdrawn_on").alias("_withdrawn"), F.lit(True).alias("_member"))
+    items = holdings.select("item_id", F.lit(True).alias("_item")).distinct()
+    linked = loans.join(spans, "member_id", "left").join(items, "item_id", "left")
+    loan_rows = _rules(linked, "loans", "loan_id", [
+        ("missing_required", c("due_on").isNull()),
+        ("unknown_member", c("_member").isNull()),
+        ("unknown_item", c("_item").isNull()),
+        ("due_before_loaned", c("due_on") < c("loaned_on")),
+        ("returned_before_loaned", c("returned_on") < c("loaned_on")),
+        ("loan_outside_membership", c("_member") & c("_enrolled").isNotNull()
+         & ((c("loaned_on") < c("_enrolled")) | (c("loaned_on") >= c("_withdrawn")))),
+    ])
+    starts = loans.groupBy("loan_id").agg(F.max("loaned_on").alias("_latest_start"),
+                                          F.lit(True).alias("_loan"))
+    paid = repayments.join(starts, "loan_id", "left")
+    repayment_rows = _rules(paid, "repayments", "repayment_id", [
+        ("unknown_loan", c("_loan").isNull()),
+        ("paid_before_loaned", c("paid_on") < c("_latest_start")),
+        ("non_positive_amount", c("amount") <= 0),
+    ])
+    parts = [member_rows, holding_rows, loan_rows, repayment_rows,
+             _duplicates(members, "members", "member_id"),
+             _duplicates(holdings, "holdings", "item_id"),
+             _duplicates(loans, "loans", "loan_id"),
+             _duplicates(repayments, "repayments", "repayment_id")]
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

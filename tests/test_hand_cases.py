@@ -106,3 +106,23 @@ def test_backfill_resumes_without_redoing_dates(spark, scratch):
     for r in sorted(rows, key=lambda r: r.as_of):
         assert r.fine_amount >= by_loan.get(r.loan_id, 0)
         by_loan[r.loan_id] = r.fine_amount
+
+
+def test_return_scans_of_unknown_loans_are_quarantined(spark):
+    from lendwise import schemas
+    from lendwise.operators.changes import loans_apply_transactions
+    _, _, loans, _ = frames(spark)
+    checkouts = spark.createDataFrame(
+        [(200, 3, 12, AS_OF, AS_OF), (200, 3, 12, AS_OF, AS_OF), (102, 4, 11, AS_OF, AS_OF)],
+        schemas.CHECKOUTS)
+    import datetime as dt
+    returns = spark.createDataFrame(
+        [(200, dt.date(2024, 4, 20)), (200, dt.date(2024, 4, 22)), (102, dt.date(2024, 4, 1)),
+         (100, dt.date(2024, 5, 1)), (999, dt.date(2024, 4, 1))], schemas.LOAN_RETURNS)
+    applied, quarantine = loans_apply_transactions(loans, checkouts, returns)
+    rows = {(r.loan_id, r.member_id): r.returned_on for r in applied.collect()}
+    assert rows[(200, 3)] == dt.date(2024, 4, 20)      # new checkout, earliest scan
+    assert (102, 4) not in rows                        # id already a loan: dropped
+    assert rows[(102, 2)] == dt.date(2024, 4, 1)       # open loan closed by its scan
+    assert rows[(100, 1)] == dt.date(2024, 1, 22)      # already returned: kept
+    assert [r.loan_id for r in quarantine.collect()] == [999]
