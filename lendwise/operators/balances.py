@@ -206,6 +206,26 @@ def fine_collection_by_due_month(loans: DataFrame, repayments: DataFrame,
                           F.col("repaid").cast("double") / F.col("fined").cast("double"))
 
 
+def outstanding_by_item_type(holdings: DataFrame, loans: DataFrame, repayments: DataFrame,
+                             as_of, daily_rate) -> DataFrame:
+    """Per normalized item type: fined loans, fines, repayments and what is still owed.
+
+    Shows which kinds of material leave unpaid debt behind.  Item types are
+    trimmed and lower-cased ('unknown' when empty, 'unknown_item' when the
+    item is not catalogued).  Only loans with a fine count; payments on
+    loans without a fine (or on unknown loans) play no part.
+    """
+    from lendwise.operators.circulation import normalized_item_type
+    fined = loan_ledger(loans, repayments, as_of, daily_rate).where(F.col("fined") > 0)
+    types = normalized_item_type(holdings).withColumn("_known", F.lit(True))
+    typed = (fined.join(types, "item_id", "left")
+             .withColumn("item_type", F.when(F.col("_known").isNull(), "unknown_item")
+                         .otherwise(F.col("item_type"))))
+    return typed.groupBy("item_type").agg(
+        F.count(F.lit(1)).alias("fined_loans"),
+        *[F.sum(c).cast(MONEY_SUM).alias(c) for c in ("fined", "repaid", "outstanding")])
+
+
 # SQL statements of the same reports, run after ``CANONICAL_SQL``.
 LOAN_BALANCES_SQL = """
 SELECT loan_id, member_id, fined, repaid, outstanding, credit,
@@ -289,3 +309,17 @@ SELECT date_trunc('month', l.due_on)::DATE AS due_month, count(*) AS fined_loans
 FROM ledger g JOIN canon_loans l ON l.loan_id = g.loan_id
 WHERE g.fined > 0 GROUP BY 1
 """
+
+OUTSTANDING_BY_ITEM_TYPE_SQL = """
+SELECT CASE WHEN h.item_id IS NULL THEN 'unknown_item'
+            WHEN coalesce(lower(regexp_replace(h.item_type, '^\\s+|\\s+$', '', 'g')), '') = ''
+                THEN 'unknown'
+            ELSE lower(regexp_replace(h.item_type, '^\\s+|\\s+$', '', 'g')) END AS item_type,
+       count(*) AS fined_loans, CAST(sum(g.fined) AS DECIMAL(28,2)) AS fined,
+       CAST(sum(g.repaid) AS DECIMAL(28,2)) AS repaid,
+       CAST(sum(g.outstanding) AS DECIMAL(28,2)) AS outstanding
+FROM ledger g JOIN canon_loans l ON l.loan_id = g.loan_id
+LEFT JOIN holdings h ON h.item_id = l.item_id
+WHERE g.fined > 0
+GROUP BY 1
+"""

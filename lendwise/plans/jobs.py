@@ -325,3 +325,8 @@ def loans_load(spark, tables_dir, fmt="parquet", output_path=None):
 def repayments_load(spark, tables_dir, fmt="parquet", output_path=None):
     return loaders.repayments_load(spark, table_path(tables_dir, "repayments"), fmt,
                                    output_path or new_work_dir(spark, "repayments-typed"))
+
+
+def outstanding_by_item_type(spark, tables_dir, as_of=P.AS_OF, daily_rate=P.DAILY_RATE):
+    holdings, loans, repayments = _t(spark, tables_dir, "holdings", "loans", "repayments")
+    return balances.outstanding_by_item_type(holdings, loans, repayments, as_of, daily_rate)

@@ -13,6 +13,7 @@ from pyspark.sql.types import (ArrayType, DecimalType, LongType, StringType, Str
 
 from lendwise.operators.clean import canonical_loans, distinct_payments
 from lendwise.schemas import MONEY_SUM, PAYMENT_KEY, REPAYMENT_COLUMNS, REPAYMENTS
+from lendwise.session import ensure_checkpoint_dir
 from lendwise.streaming import sinks
 
 MONITOR_SCHEMA = StructType([StructField("member_id", LongType()),
@@ -28,10 +29,11 @@ def repayment_monitor(stream: DataFrame, loans: DataFrame, lateness_days: int) -
     payments older than that are dropped, and deduplication state for a day
     is released once the watermark passes it.  A redelivered payment is
     dropped while its day is within the watermark, and dropped as late
-    after that, so no payment is ever counted twice.  Loans are a static
-    side: canonical loans give each payment its member.
+    after that, so no payment is ever counted twice.  ``loans`` is the
+    static side; pass :func:`loan_owners` so the cleaning aggregation is not
+    redone in every micro-batch.
     """
-    owners = canonical_loans(loans).select("loan_id", "member_id")
+    owners = loans.select("loan_id", "member_id")
     unique = (stream.select(*PAYMENT_KEY)
               .withColumn("ts", F.col("paid_on").cast("timestamp"))
               .withWatermark("ts", f"{int(lateness_days)} days")
@@ -44,9 +46,25 @@ def repayment_monitor(stream: DataFrame, loans: DataFrame, lateness_days: int) -
                     "repayment_count", "total_repaid"))
 
 
+def loan_owners(loans: DataFrame) -> DataFrame:
+    """loan_id -> member_id of canonical loans, computed once and checkpointed.
+
+    The static side of a stream-static join is re-evaluated for every
+    micro-batch; materializing the cleaned lookup in the shared checkpoint
+    folder leaves each batch a plain scan and join.
+    """
+    ensure_checkpoint_dir(loans.sparkSession)
+    return canonical_loans(loans).select("loan_id", "member_id").checkpoint()
+
+
 def run_repayment_monitor(stream: DataFrame, loans: DataFrame, lateness_days: int,
                           checkpoint: str, sink_root: str, run_to_end: bool = True):
-    """Run the monitor, upserting each micro-batch's updated rows into the sink log."""
+    """Run the monitor, upserting each micro-batch's updated rows into the sink log.
+
+    The rows of a batch carry the full current totals of the (member_id,
+    paid_on) keys it changed; the latest batch's row per key is the value.
+    """
+    loans = loan_owners(loans)
     def upsert(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, sink_root, batch_id)
     writer = (repayment_monitor(stream, loans, lateness_days).writeStream.outputMode("update")
