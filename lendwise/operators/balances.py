@@ -226,6 +226,54 @@ def outstanding_by_item_type(holdings: DataFrame, loans: DataFrame, repayments:
         *[F.sum(c).cast(MONEY_SUM).alias(c) for c in ("fined", "repaid", "outstanding")])
 
 
+def fines_written_off(members: DataFrame, loans: DataFrame, repayments: DataFrame,
+                      as_of, daily_rate, cutoff) -> DataFrame:
+    """Outstanding fines of members withdrawn on or before cutoff, to be written off.
+
+    One result with three levels: a row per such member owing something on
+    as_of (``level`` 'member'), a subtotal per year of withdrawal ('year')
+    and a grand total ('total', zeros when nothing is owed).  ``loans``
+    counts the loans still owing; ``members`` the members in the row.
+
+    Amounts are summed per member before the rollup, so the rollup expands
+    members, not loans.  Everything is one pass: a seed row with no member
+    joins the rollup input so that the grand total exists even over no
+    members, and the seed's own member and year groups are dropped.
+    """
+    c = date_lit(cutoff)
+    owing = (loan_ledger(loans, repayments, as_of, daily_rate)
+             .where(F.col("outstanding") > 0)
+             .groupBy("member_id")
+             .agg(F.count(F.lit(1)).alias("loans"),
+                  F.sum("outstanding").cast(MONEY_SUM).alias("outstanding")))
+    gone = (members.where(F.col("withdrawn_on").isNotNull() & (F.col("withdrawn_on") <= c))
+            .select("member_id", "member_name",
+                    F.year("withdrawn_on").alias("withdrawn_year")))
+    per_member = gone.join(owing, "member_id")
+    seed = members.sparkSession.range(1).select(
+        F.lit(None).cast("bigint").alias("member_id"),
+        F.lit(None).cast("string").alias("member_name"),
+        F.lit(None).cast("int").alias("withdrawn_year"),
+        F.lit(None).cast("bigint").alias("loans"),
+        F.lit(None).cast(MONEY_SUM).alias("outstanding"))
+    rolled = (per_member.unionByName(seed)
+              .rollup("withdrawn_year", F.struct("member_id", "member_name").alias("who"))
+              .agg(F.grouping_id().alias("_gid"),
+                   F.count("loans").alias("members"),
+                   F.coalesce(F.sum("loans"), F.lit(0)).alias("loans"),
+                   F.coalesce(F.sum("outstanding"), zero()).alias("outstanding")))
+    kept = (((F.col("_gid") == 0) & F.col("who.member_id").isNotNull())
+            | ((F.col("_gid") == 1) & F.col("withdrawn_year").isNotNull())
+            | (F.col("_gid") == 3))
+    level = (F.when(F.col("_gid") == 0, "member").when(F.col("_gid") == 1, "year")
+             .otherwise("total"))
+    return rolled.where(kept).select(
+        level.alias("level"), F.col("withdrawn_year").cast("int"),
+        F.col("who.member_id").alias("member_id"), F.col("who.member_name").alias("member_name"),
+        F.col("members").cast("bigint"), F.col("loans").cast("bigint"),
+        F.col("outstanding").cast(MONEY_SUM))
+
+
 # SQL statements of the same reports, run after ``CANONICAL_SQL``.
 LOAN_BALANCES_SQL = """
 SELECT loan_id, member_id, fined, repaid, outstanding, credit,
@@ -323,3 +371,28 @@ LEFT JOIN holdings h ON h.item_id = l.item_id
 WHERE g.fined > 0
 GROUP BY 1
 """
+
+FINES_WRITTEN_OFF_SQL = """
+, owing AS (
+    SELECT member_id, count(*) AS loans, sum(outstanding) AS outstanding
+    FROM ledger WHERE outstanding > 0 GROUP BY member_id
+),
+per_member AS (
+    SELECT m.member_id, m.member_name, year(m.withdrawn_on) AS withdrawn_year,
+           o.loans, o.outstanding
+    FROM members m JOIN owing o ON o.member_id = m.member_id
+    WHERE m.withdrawn_on IS NOT NULL AND m.withdrawn_on <= DATE '{cutoff}'
+)
+SELECT 'member' AS level, CAST(withdrawn_year AS INTEGER) AS withdrawn_year, member_id,
+       member_name, CAST(1 AS BIGINT) AS members, loans,
+       CAST(outstanding AS DECIMAL(28,2)) AS outstanding
+FROM per_member
+UNION ALL
+SELECT 'year', CAST(withdrawn_year AS INTEGER), NULL, NULL, count(*), sum(loans),
+       CAST(sum(outstanding) AS DECIMAL(28,2))
+FROM per_member GROUP BY withdrawn_year
+UNION ALL
+SELECT 'total', NULL, NULL, NULL, count(*), coalesce(sum(loans), 0),
+       CAST(coalesce(sum(outstanding), 0) AS DECIMAL(28,2))
+FROM per_member
+"""

@@ -135,6 +135,40 @@ def items_out_on_date(holdings: DataFrame, loans: DataFrame, as_of) -> DataFrame
                     F.datediff(d, F.col("earliest_loaned_on")).cast("int").alias("days_out")))
 
 
+def normalized_title(col) -> F.Column:
+    """Title key for grouping copies: white space collapsed and trimmed, lower case.
+
+    Null when the title is null or blank, so uncatalogued titles form one group.
+    """
+    key = F.lower(F.trim(F.regexp_replace(col, r"\s+", " ")))
+    return F.when(key != "", key)
+
+
+def title_availability(holdings: DataFrame, loans: DataFrame, as_of) -> DataFrame:
+    """Per normalized title: copies catalogued, copies out on loan on as_of and
+    copies on the shelf.
+
+    A copy is out when a canonical loan of it was made by as_of and not
+    returned by then.  Open loans are first reduced to one row per item
+    (an aggregation on item_id), so the join to the catalog meets at most one
+    row per copy; titles shared by many copies are then counted with
+    map-side partial aggregation.  Loans of uncatalogued items are not copies
+    and play no part.
+    """
+    d = date_lit(as_of)
+    out_items = (canonical_loans(loans)
+                 .where((F.col("loaned_on") <= d)
+                        & (F.col("returned_on").isNull() | (F.col("returned_on") > d)))
+                 .groupBy("item_id").agg(F.lit(True).alias("is_out")))
+    copies = holdings.select("item_id", normalized_title(F.col("title")).alias("title_key"))
+    per_title = (copies.join(out_items, "item_id", "left")
+                 .groupBy("title_key")
+                 .agg(F.count(F.lit(1)).alias("copies"),
+                      F.count("is_out").alias("copies_out")))
+    return per_title.select("title_key", "copies", "copies_out",
+                            (F.col("copies") - F.col("copies_out")).alias("copies_available"))
+
+
 def daily_items_out(loans: DataFrame, first_day, last_day) -> DataFrame:
     """For every day in range: loans out and members with a loan out at day end,
     loans made and loans returned that day.
@@ -348,6 +382,18 @@ SELECT o.item_id, h.title, o.open_loans, o.earliest_loaned_on,
 FROM out_now o LEFT JOIN holdings h ON h.item_id = o.item_id
 """
 
+TITLE_AVAILABILITY_SQL = """
+, out_items AS (
+    SELECT DISTINCT item_id FROM canon_loans
+    WHERE loaned_on <= DATE '{as_of}' AND (returned_on IS NULL OR returned_on > DATE '{as_of}')
+)
+SELECT nullif(lower(trim(regexp_replace(h.title, '\\s+', ' ', 'g'))), '') AS title_key,
+       count(*) AS copies, count(o.item_id) AS copies_out,
+       count(*) - count(o.item_id) AS copies_available
+FROM holdings h LEFT JOIN out_items o ON o.item_id = h.item_id
+GROUP BY 1
+"""
+
 DAILY_ITEMS_OUT_SQL = """
 , days AS (
     SELECT CAST(g.d AS DATE) AS day

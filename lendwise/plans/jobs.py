@@ -146,6 +146,11 @@ def items_out_on_date(spark, tables_dir, as_of=P.AS_OF):
     return circulation.items_out_on_date(holdings, loans, as_of)
 
 
+def title_availability(spark, tables_dir, as_of=P.AS_OF):
+    holdings, loans = _t(spark, tables_dir, "holdings", "loans")
+    return circulation.title_availability(holdings, loans, as_of)
+
+
 def daily_items_out(spark, tables_dir, first_day=P.FIRST_DAY, last_day=P.LAST_DAY):
     (loans,) = _t(spark, tables_dir, "loans")
     return circulation.daily_items_out(loans, first_day, last_day)
@@ -330,3 +335,9 @@ def repayments_load(spark, tables_dir, fmt="parquet", output_path=None):
 def outstanding_by_item_type(spark, tables_dir, as_of=P.AS_OF, daily_rate=P.DAILY_RATE):
     holdings, loans, repayments = _t(spark, tables_dir, "holdings", "loans", "repayments")
     return balances.outstanding_by_item_type(holdings, loans, repayments, as_of, daily_rate)
+
+
+def fines_written_off(spark, tables_dir, as_of=P.AS_OF, daily_rate=P.DAILY_RATE,
+                      cutoff=P.WRITE_OFF_CUTOFF):
+    members, loans, repayments = _t(spark, tables_dir, "members", "loans", "repayments")
+    return balances.fines_written_off(members, loans, repayments, as_of, daily_rate, cutoff)

@@ -15,6 +15,8 @@ TOP_K = 10
 #: Share of all loans an item needs to count as a most-borrowed item.
 TOP_ITEM_SHARE = 0.001
 REPEAT_LATE_MIN = 3
+#: Fines of members withdrawn on or before this day are written off.
+WRITE_OFF_CUTOFF = dt.date(2023, 12, 31)
 #: Allowed lateness of the repayment stream, in days.
 STREAM_LATENESS_DAYS = 7
 #: Month range of the month-end fines backfill and the membership report.

@@ -86,6 +86,9 @@ def reference_sql() -> dict[str, str]:
         "member_changes_stream_apply": _plain(changes.MEMBERS_APPLY_CHANGES_SQL, change_filter=""),
         "circulation_stream_apply": _plain(changes.LOANS_APPLY_TRANSACTIONS_SQL),
         "outstanding_by_item_type": _with_prefix(balances.OUTSTANDING_BY_ITEM_TYPE_SQL),
+        "fines_written_off": _with_prefix(balances.FINES_WRITTEN_OFF_SQL,
+                                          cutoff=P.WRITE_OFF_CUTOFF.isoformat()),
+        "title_availability": _with_prefix(circulation.TITLE_AVAILABILITY_SQL),
         "approx_top_items": _with_prefix(estimates.APPROX_TOP_ITEMS_SQL,
                                          share=P.TOP_ITEM_SHARE),
         "member_monthly_statement": _with_prefix(statements.MEMBER_MONTHLY_STATEMENT_SQL),

@@ -126,3 +126,36 @@ def test_return_scans_of_unknown_loans_are_quarantined(spark):
     assert rows[(102, 2)] == dt.date(2024, 4, 1)       # open loan closed by its scan
     assert rows[(100, 1)] == dt.date(2024, 1, 22)      # already returned: kept
     assert [r.loan_id for r in quarantine.collect()] == [999]
+
+
+def test_fines_written_off_levels_and_empty_total(spark):
+    import datetime as dt
+    members, _, loans, repayments = frames(spark)
+    got = sorted((r.level, r.withdrawn_year, r.member_id, r.member_name, r.members, r.loans,
+                  r.outstanding)
+                 for r in balances.fines_written_off(members, loans, repayments, AS_OF, RATE,
+                                                     AS_OF).collect())
+    # Member 2 owes 1.75 on loan 102 and 1.00 on loan 104; loan 105 is overpaid.
+    assert got == [("member", 2024, 2, "B", 1, 2, Decimal("2.75")),
+                   ("total", None, None, None, 1, 2, Decimal("2.75")),
+                   ("year", 2024, None, None, 1, 2, Decimal("2.75"))]
+    before = balances.fines_written_off(members, loans, repayments, AS_OF, RATE,
+                                        dt.date(2024, 3, 30)).collect()
+    assert [(r.level, r.members, r.loans, r.outstanding) for r in before] == \
+        [("total", 0, 0, Decimal("0"))]
+
+
+def test_title_availability_groups_copies_by_normalized_title(spark):
+    from lendwise import schemas
+    _, holdings, loans, _ = frames(spark)
+    got = {r.title_key: (r.copies, r.copies_out, r.copies_available)
+           for r in circulation.title_availability(holdings, loans, AS_OF).collect()}
+    # Item 10 is out (loan 102); item 11 is out twice (loans 103 and 104).
+    assert got == {"x": (2, 1, 1), "y": (1, 1, 0)}
+    odd = spark.createDataFrame(
+        [(1, "  The  Hobbit ", "book"), (2, "the hobbit", "book"), (3, None, None),
+         (4, "   ", "dvd"), (5, "Dune", "book")], schemas.HOLDINGS)
+    none_out = loans.where("loan_id = 100")
+    got = {r.title_key: (r.copies, r.copies_out)
+           for r in circulation.title_availability(odd, none_out, AS_OF).collect()}
+    assert got == {"the hobbit": (2, 0), None: (2, 0), "dune": (1, 0)}
