@@ -79,17 +79,15 @@ def loans_clean(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
     single distinct version (values unchanged, odd dates and unknown keys
     kept); quarantine has each distinct row of every loan_id with two or
     more versions.
+
+    Clean rows come from the one hash aggregation on loan_id.  Quarantined
+    rows are the distinct rows (a shuffle on all columns, so the versions
+    of one id spread over many tasks and repeats collapse map-side) of the
+    ids that aggregation left out.
     """
-    rest = [c for c in LOAN_COLUMNS if c != "loan_id"]
-    # Versions per loan_id are few, so the set stays small even for an id
-    # repeated many times; partial aggregation merges the sets map-side.
-    versions = loans.groupBy("loan_id").agg(
-        F.collect_set(F.struct(*[F.col(c) for c in rest])).alias("_versions"))
-    clean = (versions.where(F.size("_versions") == 1)
-             .select("loan_id", *[F.col("_versions")[0][c].alias(c) for c in rest]))
-    quarantine = (versions.where(F.size("_versions") > 1)
-                  .select("loan_id", F.explode("_versions").alias("_v"))
-                  .select("loan_id", *[F.col(f"_v.{c}").alias(c) for c in rest]))
+    clean = canonical_loans(loans)
+    quarantine = (loans.select(*LOAN_COLUMNS).distinct()
+                  .join(clean.select("loan_id"), "loan_id", "left_anti"))
     return clean, quarantine
 
 

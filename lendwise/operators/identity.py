@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.names import normalized_name
 
-#: Upper bound on label-propagation rounds; components in real registers
-#: converge in a handful.
-MAX_ROUNDS = 64
-
-
 def duplicate_member_candidates(members: DataFrame) -> DataFrame:
     """Pairs (a < b) with equal normalized names and equal enrollment dates.
 
@@ -55,16 +50,17 @@ def connected_components(edges: DataFrame, src: str = "member_id",
 
     Min-label propagation over the undirected edges, with a pointer-jumping
     step each round (a vertex takes its label's label), so long chains
-    collapse in logarithmically many rounds.  Each round is checkpointed to
-    the shared checkpoint folder to keep the plan short and the work safe
-    from lost executors.
+    collapse in logarithmically many rounds.  Labels only ever decrease, so
+    the rounds run until none changes.  Each round is checkpointed to the
+    shared checkpoint folder to keep the plan short and the work safe from
+    lost executors.
     """
     both = (edges.select(F.col(src).alias("v"), F.col(dst).alias("u"))
             .unionByName(edges.select(F.col(dst).alias("v"), F.col(src).alias("u")))
             .distinct().checkpoint())
     labels = (both.groupBy("v").agg(F.min("u").alias("m"))
               .select("v", F.least(F.col("m"), F.col("v")).alias("label")).checkpoint())
-    for _ in range(MAX_ROUNDS):
+    while True:
         spread = (both.join(labels.withColumnRenamed("v", "u").withColumnRenamed("label", "ul"), "u")
                   .groupBy("v").agg(F.min("ul").alias("nl")))
         step = (labels.join(spread, "v", "left")

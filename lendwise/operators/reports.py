@@ -7,11 +7,12 @@ payments made on or before the reporting date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.operators.balances import zero, loan_ledger
 from lendwise.operators.clean import canonical_loans, counted_payments
+from lendwise.operators.sequences import running_sum_within
 from lendwise.schemas import MONEY_SUM
 
 GRAINS = ("day", "month", "year")
@@ -92,16 +93,15 @@ def fines_repaid_rollup(repayments: DataFrame, as_of) -> DataFrame:
 def repayment_ledger(loans: DataFrame, repayments: DataFrame, as_of) -> DataFrame:
     """Each counted payment with its loan's member and the running amount repaid.
 
-    The window is partitioned by loan_id; the lookup join already leaves the
-    rows hash-partitioned on loan_id, so the window needs no shuffle of its
-    own, and a loan has only a handful of instalments.
+    The running sum is split by day (:func:`running_sum_within`), so a loan
+    with a great many instalments does not put them all in one task.
     """
     owners = canonical_loans(loans).select("loan_id", "member_id")
-    running = (Window.partitionBy("loan_id").orderBy("paid_on", "repayment_id")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (counted_payments(repayments, as_of).join(owners, "loan_id", "left")
-            .select("repayment_id", "loan_id", "paid_on", "amount", "member_id",
-                    F.sum("amount").over(running).cast(MONEY_SUM).alias("repaid_to_date")))
+    paid = counted_payments(repayments, as_of).join(owners, "loan_id", "left")
+    running = running_sum_within(paid, "loan_id", "paid_on", "repayment_id", "amount",
+                                 "repaid_to_date")
+    return running.select("repayment_id", "loan_id", "paid_on", "amount", "member_id",
+                          F.col("repaid_to_date").cast(MONEY_SUM))
 
 
 def repayment_lag(loans: DataFrame, repayments: DataFrame, as_of) -> DataFrame:

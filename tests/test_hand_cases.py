@@ -2,10 +2,11 @@
 
 from decimal import Decimal
 
+from lendwise import schemas
 from lendwise.operators import balances, circulation, reports, status
 from lendwise.plans import closing
 from lendwise.sources import snapshots
-from tests.hand import AS_OF, RATE, frames
+from tests.hand import AS_OF, RATE, d, frames, ts
 
 
 def test_member_status(spark):
@@ -62,6 +63,25 @@ def test_running_ledger_tie_on_same_day(spark):
     assert got[1] == Decimal("1.00") and got[2] == Decimal("1.50")
 
 
+def test_running_ledger_many_instalments_of_one_loan(spark):
+    """A loan paid in many instalments over several days, some on the same day."""
+    _, _, loans, _ = frames(spark)
+    days = ["2024-02-27", "2024-03-01", "2024-03-01", "2024-03-01", "2024-03-05", "2024-03-31",
+            "2024-04-01"]
+    rows = [(50 + i, 101, d(day), Decimal("0.10") * (i + 1), ts(f"{day}T08:00:00"))
+            for i, day in enumerate(days)]
+    rows.append((70, 105, d("2024-01-25"), Decimal("1.00"), ts("2024-01-25T09:00:00")))
+    repayments = spark.createDataFrame(rows, schemas.REPAYMENTS)
+    got = sorted((r.loan_id, r.paid_on, r.repayment_id, r.repaid_to_date)
+                 for r in reports.repayment_ledger(loans, repayments, AS_OF).collect())
+    total, want = Decimal("0"), []
+    for i, day in enumerate(days[:-1]):  # the last instalment is after the reporting date
+        total += Decimal("0.10") * (i + 1)
+        want.append((101, d(day), 50 + i, total))
+    want.append((105, d("2024-01-25"), 70, Decimal("1.00")))
+    assert got == sorted(want)
+
+
 def test_loan_sequence_and_peaks(spark):
     members, holdings, loans, _ = frames(spark)
     seq = {r.loan_id: r.loan_seq
