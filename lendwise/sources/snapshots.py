@@ -36,7 +36,14 @@ def write_dated(df: DataFrame, root: str, as_of) -> None:
 
 
 def is_done(spark: SparkSession, root: str, as_of) -> bool:
-    return storage.exists(spark, done_marker(root, as_of))
+    """A date is done when its marker exists and its folder holds a committed write.
+
+    An overwrite clears the date's folder before its new write commits, so a
+    rerun that stops in between leaves the old marker but no ``_SUCCESS``
+    file; such a date is redone.
+    """
+    return (storage.exists(spark, done_marker(root, as_of))
+            and storage.exists(spark, f"{date_dir(root, as_of)}/_SUCCESS"))
 
 
 def read_dated(spark: SparkSession, root: str, as_of, schema) -> DataFrame:

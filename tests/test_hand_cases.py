@@ -128,6 +128,27 @@ def test_backfill_resumes_without_redoing_dates(spark, scratch):
         by_loan[r.loan_id] = r.fine_amount
 
 
+def test_backfill_redoes_a_date_whose_overwrite_did_not_commit(spark, scratch):
+    import os
+    _, _, loans, _ = frames(spark)
+    root = f"{scratch}/backfill"
+    first = sorted(tuple(r) for r in
+                   closing.fines_snapshot_backfill(loans, root, "2024-01-01", "2024-03-01",
+                                                   RATE).collect())
+    # A rerun stopped after the old February rows were cleared: the marker
+    # stays, the folder has no committed write.
+    feb = snapshots.date_dir(root, "2024-02-29")
+    for name in os.listdir(feb):
+        os.remove(os.path.join(feb, name))
+    assert not snapshots.is_done(spark, root, "2024-02-29")
+    assert snapshots.is_done(spark, root, "2024-01-31")
+    again = sorted(tuple(r) for r in
+                   closing.fines_snapshot_backfill(loans, root, "2024-01-01", "2024-03-01",
+                                                   RATE).collect())
+    assert again == first
+    assert snapshots.is_done(spark, root, "2024-02-29")
+
+
 def test_return_scans_of_unknown_loans_are_quarantined(spark):
     from lendwise import schemas
     from lendwise.operators.changes import loans_apply_transactions
