@@ -54,8 +54,8 @@ def integrity_violations(members: DataFrame, holdings: DataFrame, loans: DataFra
     linked = loans.join(spans, "member_id", "left").join(items, "item_id", "left")
     loan_rows = _rules(linked, "loans", "loan_id", [
         ("missing_required", c("due_on").isNull()),
-        ("unknown_member", c("_member").isNull()),
-        ("unknown_item", c("_item").isNull()),
+        ("unknown_member", c("member_id").isNotNull() & c("_member").isNull()),
+        ("unknown_item", c("item_id").isNotNull() & c("_item").isNull()),
         ("due_before_loaned", c("due_on") < c("loaned_on")),
         ("returned_before_loaned", c("returned_on") < c("loaned_on")),
         ("loan_outside_membership", c("_member") & c("_enrolled").isNotNull()
@@ -65,7 +65,7 @@ def integrity_violations(members: DataFrame, holdings: DataFrame, loans: DataFra
                                           F.lit(True).alias("_loan"))
     paid = repayments.join(starts, "loan_id", "left")
     repayment_rows = _rules(paid, "repayments", "repayment_id", [
-        ("unknown_loan", c("_loan").isNull()),
+        ("unknown_loan", c("loan_id").isNotNull() & c("_loan").isNull()),
         ("paid_before_loaned", c("paid_on") < c("_latest_start")),
         ("non_positive_amount", c("amount") <= 0),
     ])

@@ -200,3 +200,20 @@ def test_title_availability_groups_copies_by_normalized_title(spark):
     got = {r.title_key: (r.copies, r.copies_out)
            for r in circulation.title_availability(odd, none_out, AS_OF).collect()}
     assert got == {"the hobbit": (2, 0), None: (2, 0), "dune": (1, 0)}
+
+
+def test_link_rules_do_not_fire_on_null_keys(spark):
+    from lendwise.operators.integrity import integrity_violations
+    members, holdings, _, _ = frames(spark)
+    loans = spark.createDataFrame(
+        [(300, None, 10, d("2024-01-01"), d("2024-01-22"), None),
+         (301, 1, None, d("2024-01-01"), d("2024-01-22"), None),
+         (302, 99, 98, d("2024-01-01"), d("2024-01-22"), None)], schemas.LOANS)
+    repayments = spark.createDataFrame(
+        [(7, None, d("2024-02-01"), Decimal("1.00"), ts("2024-02-01T10:00:00")),
+         (8, 555, d("2024-02-01"), Decimal("1.00"), ts("2024-02-01T10:00:00"))],
+        schemas.REPAYMENTS)
+    got = {(r.rule, r.table_name, r.row_key) for r in
+           integrity_violations(members, holdings, loans, repayments).collect()}
+    assert got == {("unknown_member", "loans", 302), ("unknown_item", "loans", 302),
+                   ("unknown_loan", "repayments", 8)}
