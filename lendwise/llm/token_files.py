@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendwise.llm.blocks import file_system
 from lendwise.llm.tokenization import encoded
 from lendwise.llm.work import written
 from lendwise.session import new_work_dir
@@ -33,11 +34,6 @@ MANIFEST = "first_id long, path string, n_docs long, n_tokens long"
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
-def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path as Spark writes it."""
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-
-
 def sequence_schema(length: int) -> pa.Schema:
     return pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
 
