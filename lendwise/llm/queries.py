@@ -11,6 +11,7 @@ from lendwise.llm.near_texts import near_texts
 from lendwise.llm.near_vectors import near_vectors
 from lendwise.llm.packing import pack, write_buckets
 from lendwise.llm.quality import score_quality
+from lendwise.llm.repeated_text import repeated_text
 from lendwise.llm.token_files import read_token_files, write_token_files
 from lendwise.llm.tokenization import read_tokenizer
 from lendwise.llm.toxicity import score_toxicity
@@ -26,6 +27,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_quality(read_table(spark, tables_dir, "documents"), good)
 
 
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the long strings of earlier ones."""
+    return repeated_text(read_table(spark, tables_dir, "documents"))
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document's label is kept for testing: a quarter, by checksum of its id."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
