@@ -34,7 +34,7 @@ ORDER = 5
 BITS = 12
 
 #: Characters tallied at a time.
-TALLIED = 3_000_000
+TALLIED = 1_500_000
 
 
 def ngrams(text: str) -> np.ndarray:
