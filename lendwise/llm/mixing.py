@@ -127,7 +127,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
             .select("_mixed_id", F.struct("size", "copy").alias("_mixed")))
     text = F.when(F.col("_mixed.copy.words") < F.col("_mixed.size"),
                   first_words(F.col("text"), F.col("_mixed.copy.words"))).otherwise(F.col("text"))
-    mixed = (docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_mixed_id")))
+    mixed = (docs.join(plan.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_mixed_id")))
              .withColumn("text", text))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
