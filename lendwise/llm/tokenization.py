@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -23,6 +24,21 @@ PIECE_CHARS = 1_000_000
 REMEMBERED_WORDS = 600_000
 
 
+class _Column:
+    """An array that grows by doubling."""
+
+    def __init__(self, kind: type):
+        self.values, self.used = np.zeros(1024, kind), 0
+
+    def add(self, more: np.ndarray) -> None:
+        if self.used + more.size > self.values.size:
+            larger = np.zeros(2 * (self.used + more.size), self.values.dtype)
+            larger[:self.used] = self.values[:self.used]
+            self.values = larger
+        self.values[self.used:self.used + more.size] = more
+        self.used += more.size
+
+
 class WordEncoder:
     """Encodes texts to ids; special tokens written out in a text stay ordinary text."""
 
@@ -35,9 +51,7 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self._codes: dict = {}
-        self._starts = np.zeros(0, np.int64)
-        self._lengths = np.zeros(0, np.int64)
-        self._ids = np.zeros(0, np.uint32)
+        self._starts, self._lengths, self._ids = _Column(np.int64), _Column(np.int64), _Column(np.uint32)
 
     def _learn(self, words: list) -> None:
         """Encode new words: a plain string follows a space, a 1-tuple begins its text."""
@@ -47,9 +61,9 @@ class WordEncoder:
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         for code, word in enumerate(words, len(self._codes)):
             self._codes[word] = code
-        self._starts = np.concatenate([self._starts, self._ids.size + np.cumsum(lengths) - lengths])
-        self._lengths = np.concatenate([self._lengths, lengths])
-        self._ids = np.concatenate([self._ids, *(np.array(x, np.uint32) for x in ids)])
+        self._starts.add(self._ids.used + np.cumsum(lengths) - lengths)
+        self._lengths.add(lengths)
+        self._ids.add(np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())))
 
     def _pieces(self, text: str) -> Iterator[list]:
         """The text's words, in lists of about PIECE_CHARS characters."""
@@ -74,9 +88,9 @@ class WordEncoder:
             if new := [w for w in dict.fromkeys(words) if w not in self._codes]:
                 self._learn(new)
             codes = np.fromiter(map(self._codes.__getitem__, words), np.int64, len(words))
-            lengths = self._lengths[codes]
+            lengths = self._lengths.values[codes]
             ends = np.cumsum(lengths)
-            parts.append(self._ids[np.repeat(self._starts[codes] - ends + lengths, lengths)
+            parts.append(self._ids.values[np.repeat(self._starts.values[codes] - ends + lengths, lengths)
                                    + np.arange(ends[-1])])
         return np.concatenate(parts) if parts else np.zeros(0, np.uint32)
 
