@@ -44,8 +44,8 @@ STRETCH = 1 << 20
 _PLACE = np.uint64((1 << 21) - 1)
 
 #: Names gathered before they leave a task, and names that one task sorts.
-GATHERED = 3_000_000
-SORTED = 4_000_000
+GATHERED = 250_000
+SORTED = 250_000
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _LAST = np.iinfo(np.int64).max
@@ -123,11 +123,20 @@ class _Answers:
         return known, np.where(known, self.lows[place], _LAST), known & self.mixed[place]
 
 
+def _planes(docs: np.ndarray) -> bytes:
+    """The ids byte by byte, first bytes first: their many zeros then compress well."""
+    return docs.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(planes: bytes) -> bytes:
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.tobytes()
+
+
 def _packed(block: int, ranges: int, parts: list) -> pa.RecordBatch:
     """Distinct (name, group) of a block with their smallest doc_id, cut into ranges of names.
 
     A name or group that the block holds in several documents is listed with its
-    smallest and its largest one.
+    smallest and its largest one.  Groups that are the names themselves are left out.
     """
     names, groups, docs = (np.concatenate(x) for x in zip(*parts))
     order = np.lexsort((docs, groups, names))
@@ -140,7 +149,8 @@ def _packed(block: int, ranges: int, parts: list) -> pa.RecordBatch:
     names, groups, docs = names[keep], groups[keep], docs[keep]
     which = (names >> np.uint64(32)).astype(np.int64) * ranges >> 32
     cuts = np.searchsorted(which, np.arange(ranges + 1))
-    rows = [(r, block, *(x[a:b].tobytes() for x in (names, groups, docs)))
+    own = np.array_equal(names, groups)
+    rows = [(r, block, names[a:b].tobytes(), b"" if own else groups[a:b].tobytes(), _planes(docs[a:b]))
             for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
     return pa.RecordBatch.from_arrays(
         [pa.array(c, kind) for c, kind in zip(zip(*rows), [pa.int64()] * 2 + [pa.binary()] * 3)],
@@ -176,8 +186,10 @@ def _sort(table: pa.Table) -> pa.Table:
     The answer names groups: the smallest document that holds each, and whether
     its name has other groups too.
     """
-    columns = [table[c].to_pylist() for c in ("names", "groups", "docs")]
-    sizes = [len(x) // 8 for x in columns[0]]
+    packed = table["names"].to_pylist()
+    sizes = [len(x) // 8 for x in packed]
+    columns = (packed, [own or name for own, name in zip(table["groups"].to_pylist(), packed)],
+               [_from_planes(x) for x in table["docs"].to_pylist()])
     names, groups, docs = (np.frombuffer(b"".join(c), kind)
                            for c, kind in zip(columns, (np.uint64, np.uint64, np.int64)))
     order = np.lexsort((docs, groups, names))
