@@ -127,7 +127,7 @@ def fines_aging(loans: DataFrame, repayments: DataFrame, as_of, daily_rate) -> D
             cond = cond & (F.col("overdue_days") <= last)
         bucket = F.when(cond, name) if bucket is None else bucket.when(cond, name)
     owing = (loan_ledger(loans, repayments, as_of, daily_rate)
-             .where(F.col("outstanding") > 0)
+             .where((F.col("outstanding") > 0) & (F.col("overdue_days") > 0))
              .withColumn("bucket", bucket))
     return owing.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("loans"),
@@ -153,7 +153,7 @@ def member_debt_top_k(members: DataFrame, loans: DataFrame, repayments: DataFram
     if k < 1:
         raise ValueError("k must be at least 1")
     owing = (member_outstanding(loan_ledger(loans, repayments, as_of, daily_rate))
-             .where(F.col("outstanding") > 0)
+             .where((F.col("outstanding") > 0) & F.col("member_id").isNotNull())
              .orderBy(F.col("outstanding").desc(), F.col("member_id").asc())
              .limit(k))
     names = members.select("member_id", "member_name")
@@ -177,8 +177,10 @@ def borrowing_blocks(members: DataFrame, loans: DataFrame, repayments: DataFrame
                        & F.col("due_on").isNotNull() & (F.col("due_on") < d), 1))
         .alias("overdue_loans"))
     active = members.where(active_member_filter(as_of)).select("member_id", "member_name")
-    return (active.join(per_member.where(F.col("outstanding") >= limit), "member_id")
-            .select("member_id", "member_name", "outstanding", "overdue_loans"))
+    owed = F.coalesce("outstanding", F.lit(0).cast(MONEY_SUM))
+    return (active.join(per_member, "member_id", "left").where(owed >= limit)
+            .select("member_id", "member_name", owed.alias("outstanding"),
+                    F.coalesce("overdue_loans", F.lit(0)).alias("overdue_loans")))
 
 
 def withdrawn_members_with_debt(members: DataFrame, loans: DataFrame, repayments: DataFrame,

@@ -9,6 +9,8 @@ scan of the loans.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,7 +85,7 @@ def approx_top_items(loans: DataFrame, as_of, share: float) -> DataFrame:
     # A global aggregate is exactly one row, so broadcasting it is bounded.
     total = counts.agg(F.sum("loans").alias("_n")).withColumn("_k", F.lit(1))
     return (counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-            .where(F.col("loans") >= F.lit(share) * F.col("_n"))
+            .where(F.col("loans") >= F.lit(Decimal(str(share))) * F.col("_n"))
             .select("item_id", F.col("loans").cast("bigint")))
 
 

@@ -26,7 +26,8 @@ def repayment_monitor(stream: DataFrame, loans: DataFrame, lateness_days: int) -
     """Live per-member, per-day repayment totals (a streaming DataFrame, update mode).
 
     The watermark trails the largest paid_on seen by ``lateness_days``;
-    payments older than that are dropped, and deduplication state for a day
+    payments older than that are dropped (one exactly that old still counts;
+    Spark drops rows at the watermark itself, so it trails a second more), and deduplication state for a day
     is released once the watermark passes it.  A redelivered payment is
     dropped while its day is within the watermark, and dropped as late
     after that, so no payment is ever counted twice.  ``loans`` is the
@@ -36,7 +37,7 @@ def repayment_monitor(stream: DataFrame, loans: DataFrame, lateness_days: int) -
     owners = loans.select("loan_id", "member_id")
     unique = (stream.select(*PAYMENT_KEY)
               .withColumn("ts", F.col("paid_on").cast("timestamp"))
-              .withWatermark("ts", f"{int(lateness_days)} days")
+              .withWatermark("ts", f"{int(lateness_days) * 86_400 + 1} seconds")
               .dropDuplicates(PAYMENT_KEY + ["ts"]))
     return (unique.join(owners, "loan_id", "left")
             .groupBy("member_id", "ts")
