@@ -79,6 +79,13 @@ def loans_apply_transactions(loans: DataFrame, checkouts: DataFrame,
     return applied, quarantine
 
 
+def unrecorded_payments(recorded: DataFrame, batch: DataFrame) -> DataFrame:
+    """The batch's payments whose repayment_id is not recorded yet."""
+    return (distinct_payments(batch)
+            .join(recorded.select("repayment_id").distinct(), "repayment_id", "left_anti")
+            .select(*REPAYMENT_COLUMNS))
+
+
 def repayments_record(recorded: DataFrame, batch: DataFrame) -> DataFrame:
     """Recorded payments plus the batch's payments whose repayment_id is new.
 
@@ -87,10 +94,8 @@ def repayments_record(recorded: DataFrame, batch: DataFrame) -> DataFrame:
     payment whose id is already recorded, adds nothing; two new payments
     sharing an id are both kept for the integrity check to report.
     """
-    kept = distinct_payments(recorded)
-    fresh = (distinct_payments(batch)
-             .join(kept.select("repayment_id").distinct(), "repayment_id", "left_anti"))
-    return kept.unionByName(fresh).select(*REPAYMENT_COLUMNS)
+    return (distinct_payments(recorded).select(*REPAYMENT_COLUMNS)
+            .unionByName(unrecorded_payments(recorded, batch)))
 
 
 def split_by_arrival(repayments: DataFrame, instant) -> tuple[DataFrame, DataFrame]:

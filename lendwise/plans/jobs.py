@@ -217,10 +217,9 @@ def repayments_record(spark, tables_dir, instant=P.RECORD_INSTANT, output_root=N
     (repayments,) = _t(spark, tables_dir, "repayments")
     recorded, batch = changes_ops.split_by_arrival(repayments, instant)
     root = output_root or new_work_dir(spark, "repayments")
-    first = storage.write_new_version(
-        clean_ops.distinct_payments(recorded).select(*REPAYMENT_COLUMNS), root)
-    table = spark.read.parquet(first)
-    return _write_version_and_read(changes_ops.repayments_record(table, batch), root)
+    table = f"{root}/recorded"
+    clean_ops.distinct_payments(recorded).select(*REPAYMENT_COLUMNS).write.parquet(table)
+    return ingest.record_repayments(batch, table)
 
 
 def repayment_batch_ingest(spark, tables_dir, output_root=None):

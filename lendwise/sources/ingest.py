@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lendwise.operators.changes import validate_repayments
-from lendwise.schemas import PAYMENT_KEY, REPAYMENT_COLUMNS
+from lendwise.operators.changes import unrecorded_payments, validate_repayments
+from lendwise.schemas import PAYMENT_KEY, REPAYMENT_COLUMNS, REPAYMENTS
 from lendwise.sources import storage
 
 
@@ -18,16 +19,35 @@ def _append_new(df: DataFrame, path: str, key: list[str]) -> None:
     df.write.mode("append").parquet(path)
 
 
+def record_repayments(batch: DataFrame, table_path: str) -> DataFrame:
+    """Append the batch's payments whose repayment_id is new; returns the recorded table.
+
+    Files written before stay as they are, and a batch given twice adds nothing.
+    """
+    recorded = batch.sparkSession.read.schema(REPAYMENTS).parquet(table_path)
+    unrecorded_payments(recorded, batch).write.mode("append").parquet(table_path)
+    return batch.sparkSession.read.schema(REPAYMENTS).parquet(table_path)
+
+
 def ingest_repayment_batch(batch: DataFrame, loans: DataFrame, table_path: str,
                            quarantine_path: str) -> DataFrame:
     """Check a batch, quarantine bad payments with their reason, append the rest.
 
     Only payments not already recorded are appended (keyed on the payment's
     identifying columns), and only quarantine rows not already there, so
-    ingesting the same batch twice changes neither table.  Returns the
-    recorded table.
+    ingesting the same batch twice changes neither table.  A payment whose
+    repayment_id is already recorded with other content is quarantined as a
+    conflicting_id.  Returns the recorded table.
     """
     valid, quarantined = validate_repayments(batch, loans)
+    if storage.exists(batch.sparkSession, f"{table_path}/_SUCCESS"):
+        recorded = batch.sparkSession.read.schema(REPAYMENTS).parquet(table_path)
+        taken = recorded.select("repayment_id").distinct()
+        conflicting = (valid.join(recorded.select(*PAYMENT_KEY).distinct(), PAYMENT_KEY, "left_anti")
+                       .join(taken, "repayment_id", "left_semi")
+                       .select(*REPAYMENT_COLUMNS, F.lit("conflicting_id").alias("reason")))
+        quarantined = quarantined.unionByName(conflicting)
+        valid = valid.join(taken, "repayment_id", "left_anti")
     _append_new(quarantined, quarantine_path, PAYMENT_KEY + ["reason"])
     _append_new(valid.select(*REPAYMENT_COLUMNS), table_path, PAYMENT_KEY)
     return batch.sparkSession.read.parquet(table_path)

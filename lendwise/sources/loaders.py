@@ -3,7 +3,8 @@
 Each loader checks every input file's *own* columns (a Parquet read with a
 schema would quietly fill a missing column with nulls), casts values to
 the fixed schema, and writes a typed Parquet table.  A missing column or a
-value that cannot be cast fails the job before anything is left behind.
+value that cannot be cast fails the job before anything is left behind, and
+so does a record that is cut off or has too few or too many fields.
 
 The per-file column check runs on the executors: the file list (metadata)
 is spread over tasks, each of which reads only the headers or footers of
@@ -25,6 +26,17 @@ from lendwise.sources import storage
 
 FORMATS = ("parquet", "csv", "json")
 
+#: Column in which Spark's text readers put a record that they cannot read.
+UNREADABLE = "_unreadable_record"
+
+#: CSV as most programs write it: quotes are doubled inside quotes.  An empty
+#: field is null and a quoted empty one is empty text, so null has a name that
+#: no field holds.  Fields are only counted when all columns are parsed.
+CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\0", "columnPruning": False}
+
+#: Files named in an error message.
+NAMED_FILES = 20
+
 
 class LoadError(ValueError):
     """An input file lacks a required column or holds a value of the wrong type."""
@@ -33,7 +45,8 @@ class LoadError(ValueError):
 def _arrow_fs(path: str):
     from pyarrow import fs
     if "://" in path:
-        return fs.FileSystem.from_uri(path)
+        # Spark and Arrow name the same store differently.
+        return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
     return fs.LocalFileSystem(), path.replace("file:", "", 1) if path.startswith("file:") else path
 
 
@@ -71,13 +84,10 @@ def check_file_columns(spark: SparkSession, path: str, fmt: str,
     its own column names.
     """
     if fmt == "json":
-        lines = spark.read.text(path).select(F.input_file_name().alias("path"), "value")
-        keys = (lines.where(F.trim("value") != "")
-                .select("path", F.explode(F.json_object_keys("value")).alias("key"))
-                .where(F.col("key").isin(required))
-                .groupBy("path").agg(F.collect_set("key").alias("columns")))
-        files = spark.read.text(path).select(F.input_file_name().alias("path")).distinct()
-        per_file = files.join(keys, "path", "left")
+        keys = F.filter(F.json_object_keys("value"), lambda key: key.isin(required))
+        per_file = (spark.read.text(path)
+                    .select(F.input_file_name().alias("path"), F.explode_outer(keys).alias("key"))
+                    .groupBy("path").agg(F.collect_set("key").alias("columns")))
     else:
         reader = spark.read.format(fmt)
         if fmt == "csv":
@@ -89,9 +99,11 @@ def check_file_columns(spark: SparkSession, path: str, fmt: str,
     missing = F.filter(F.array(*[F.lit(c) for c in required]),
                        lambda c: ~F.coalesce(F.array_contains(F.col("columns"), c), F.lit(False)))
     bad = (per_file.select("path", missing.alias("missing")).where(F.size("missing") > 0)
-           .limit(20).collect())
+           .limit(NAMED_FILES + 1).collect())
     if bad:
-        detail = "; ".join(f"{r.path}: {', '.join(r.missing)}" for r in bad)
+        detail = "; ".join(f"{r.path}: {', '.join(r.missing)}" for r in bad[:NAMED_FILES])
+        if len(bad) > NAMED_FILES:
+            detail += "; and more"
         raise LoadError(f"input files lack required columns: {detail}")
     if fmt != "csv":
         return {}
@@ -99,7 +111,7 @@ def check_file_columns(spark: SparkSession, path: str, fmt: str,
     return {tuple(g.columns): list(g.paths) for g in groups}
 
 
-def _checked_cast(name: str, target, text: bool) -> Column:
+def _checked_cast(name: str, target) -> Column:
     """Cast ``name``; a non-null value that cannot be cast fails the task."""
     col = F.col(f"`{name}`")
     cast = col.try_cast(target)
@@ -113,21 +125,30 @@ def _checked_cast(name: str, target, text: bool) -> Column:
     return F.when(bad, F.raise_error(message)).otherwise(cast).alias(name)
 
 
-def _read_raw(spark: SparkSession, path: str, fmt: str, schema: StructType,
-              headers: dict[tuple, list[str]]) -> DataFrame:
+def _readable(records: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of a text file; a record that Spark could not read whole fails the task."""
+    message = F.concat(F.lit("record cannot be read: "), F.substring(UNREADABLE, 1, 200))
+    return records.select(*[F.when(F.col(UNREADABLE).isNotNull(), F.raise_error(message))
+                            .otherwise(F.col(f"`{c}`")).alias(c) for c in columns])
+
+
+def _text_schema(columns: list[str]) -> StructType:
+    return StructType([StructField(c, StringType(), True) for c in [*columns, UNREADABLE]])
+
+
+def _read_raw(spark: SparkSession, path: str, fmt: str, required: list[str],
+              headers: dict[tuple, list[str]], options: dict) -> DataFrame:
     if fmt == "parquet":
-        return spark.read.parquet(path)
-    text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+        return spark.read.options(**options).parquet(path)
+    options = {"columnNameOfCorruptRecord": UNREADABLE, **options}
     if fmt == "json":
-        return spark.read.schema(text_schema).json(path)
+        return _readable(spark.read.options(**options).schema(_text_schema(required)).json(path), required)
     # CSV: each group of files is read by its own header, so files may order
     # their columns differently or carry extra ones.
-    required = [f.name for f in schema.fields]
     parts = []
     for header, paths in headers.items():
-        file_schema = StructType([StructField(c, StringType(), True) for c in header])
-        parts.append(spark.read.option("header", "true").schema(file_schema).csv(paths)
-                     .select(*[f"`{c}`" for c in required]))
+        reader = spark.read.options(**{**CSV_OPTIONS, **options}).schema(_text_schema(list(header)))
+        parts.append(_readable(reader.csv(paths), required))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -135,15 +156,19 @@ def _read_raw(spark: SparkSession, path: str, fmt: str, schema: StructType,
 
 
 def load_typed(spark: SparkSession, path: str, fmt: str, schema: StructType,
-               output_path: str) -> DataFrame:
-    """Check, cast and write one table; return the written table read back."""
+               output_path: str, **options) -> DataFrame:
+    """Check, cast and write one table; return the written table read back.
+
+    ``options`` go to Spark's reader: ``multiLine=True`` allows line breaks
+    inside quotes, at the price that a file is then read by one task, and
+    ``escape="\\\\"`` reads quotes that are marked with a backslash.
+    """
     if fmt not in FORMATS:
         raise ValueError(f"fmt must be one of {FORMATS}")
     required = [f.name for f in schema.fields]
     headers = check_file_columns(spark, path, fmt, required)
-    raw = _read_raw(spark, path, fmt, schema, headers)
-    typed = raw.select(*[_checked_cast(f.name, f.dataType, fmt != "parquet")
-                         for f in schema.fields])
+    raw = _read_raw(spark, path, fmt, required, headers, options)
+    typed = raw.select(*[_checked_cast(f.name, f.dataType) for f in schema.fields])
     existed = storage.exists(spark, output_path)
     try:
         typed.write.mode("errorifexists").parquet(output_path)
@@ -154,21 +179,21 @@ def load_typed(spark: SparkSession, path: str, fmt: str, schema: StructType,
     return spark.read.schema(schema).parquet(output_path)
 
 
-def members_load(spark, path, fmt, output_path):
+def members_load(spark, path, fmt, output_path, **options):
     """Typed members table: member_id, member_name, enrolled_on, withdrawn_on."""
-    return load_typed(spark, path, fmt, MEMBERS, output_path)
+    return load_typed(spark, path, fmt, MEMBERS, output_path, **options)
 
 
-def catalog_load(spark, path, fmt, output_path):
+def catalog_load(spark, path, fmt, output_path, **options):
     """Typed holdings table: item_id, title, item_type."""
-    return load_typed(spark, path, fmt, HOLDINGS, output_path)
+    return load_typed(spark, path, fmt, HOLDINGS, output_path, **options)
 
 
-def loans_load(spark, path, fmt, output_path):
+def loans_load(spark, path, fmt, output_path, **options):
     """Typed loans table with due and return dates."""
-    return load_typed(spark, path, fmt, LOANS, output_path)
+    return load_typed(spark, path, fmt, LOANS, output_path, **options)
 
 
-def repayments_load(spark, path, fmt, output_path):
+def repayments_load(spark, path, fmt, output_path, **options):
     """Typed repayments table; amounts exact to the cent, received_at in UTC."""
-    return load_typed(spark, path, fmt, REPAYMENTS, output_path)
+    return load_typed(spark, path, fmt, REPAYMENTS, output_path, **options)

@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (ArrayType, DecimalType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import LongType, StructField, StructType
 
-from lendwise.operators.clean import canonical_loans, distinct_payments
+from lendwise.operators.clean import canonical_loans, canonical_payments, distinct_payments
 from lendwise.schemas import MONEY_SUM, PAYMENT_KEY, REPAYMENT_COLUMNS, REPAYMENTS
 from lendwise.session import ensure_checkpoint_dir
 from lendwise.streaming import sinks
@@ -20,6 +15,7 @@ MONITOR_SCHEMA = StructType([StructField("member_id", LongType()),
                              StructField("paid_on", REPAYMENTS["paid_on"].dataType),
                              StructField("repayment_count", LongType()),
                              StructField("total_repaid", MONEY_SUM)])
+_PAYMENT = StructType([REPAYMENTS[c] for c in PAYMENT_KEY])
 
 
 def repayment_monitor(stream: DataFrame, loans: DataFrame, lateness_days: int) -> DataFrame:
@@ -104,64 +100,27 @@ def read_recorded(spark: SparkSession, table_root: str) -> DataFrame:
     return sinks.read_log(spark, table_root, REPAYMENTS).select(*REPAYMENT_COLUMNS)
 
 
-_STATE = StructType([StructField("versions", ArrayType(StringType()))])
-_DELTA = StructType([StructField("repayment_id", LongType()),
-                     StructField("d_count", LongType()),
-                     StructField("d_amount", DecimalType(28, 2))])
-
-
-def _contribution(versions: list[str]) -> tuple[int, Decimal]:
-    """A repayment id counts only while it has exactly one distinct content."""
-    if len(versions) != 1:
-        return 0, Decimal("0")
-    return 1, Decimal(versions[0].rsplit("|", 1)[1])
-
-
-def _track_versions(key, frames, state):
-    """Per repayment_id: remember its distinct contents, emit the change in its contribution."""
-    (repayment_id,) = key
-    seen = list(state.get[0]) if state.exists else []
-    before = _contribution(seen)
-    known = set(seen)
-    for pdf in frames:
-        for content in pdf["content"]:
-            if content not in known:
-                known.add(content)
-                seen.append(content)
-    state.update((seen,))
-    after = _contribution(seen)
-    if after != before:
-        yield pd.DataFrame({"repayment_id": [repayment_id], "d_count": [after[0] - before[0]],
-                            "d_amount": [after[1] - before[1]]})
-
-
 def run_live_total(stream: DataFrame, checkpoint: str, sink_root: str, run_to_end: bool = True):
     """Keep a running total of fines repaid from the stream.
 
-    State per repayment_id holds its distinct contents; when an id gains a
-    conflicting second content its earlier contribution is taken back, so
-    the total leaves such ids out.  Each micro-batch logs only the changes
-    (count and amount deltas) and the total is their sum.
+    Each micro-batch logs its distinct payments in a folder of its own, which
+    a replay rewrites.  Redeliveries and conflicting ids across batches are
+    settled when the total is read.
     """
-    content = F.concat_ws("|", F.col("loan_id").cast("string"), F.col("paid_on").cast("string"),
-                          F.col("amount").cast("string"))
-    deltas = (stream.select("repayment_id", content.alias("content"))
-              .groupBy("repayment_id")
-              .applyInPandasWithState(_track_versions, _DELTA, _STATE, "append",
-                                      GroupStateTimeout.NoTimeout))
-
     def log(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, sink_root, batch_id)
-    writer = deltas.writeStream.outputMode("append").option("checkpointLocation", checkpoint) \
-        .foreachBatch(log)
+        sinks.write_batch(batch.select(*PAYMENT_KEY).distinct(), sink_root, batch_id)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(log)
     return sinks.run_to_end(writer) if run_to_end else writer.start()
 
 
 def read_live_total(spark: SparkSession, sink_root: str) -> DataFrame:
-    """One row: repayment_count and total_repaid, (0, 0.00) before any payment."""
-    log = sinks.read_log(spark, sink_root, _DELTA)
-    return log.agg(F.coalesce(F.sum("d_count"), F.lit(0)).cast("bigint").alias("repayment_count"),
-                   F.coalesce(F.sum("d_amount"), F.lit(0)).cast(MONEY_SUM).alias("total_repaid"))
+    """One row: repayment_count and total_repaid, (0, 0.00) before any payment.
+
+    A repayment_id logged with differing content is left out.
+    """
+    payments = canonical_payments(sinks.read_log(spark, sink_root, _PAYMENT))
+    return payments.agg(F.count(F.lit(1)).alias("repayment_count"),
+                        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("total_repaid"))
 
 
 # What each stream's final table holds when the whole table arrives in one

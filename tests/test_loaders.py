@@ -74,6 +74,33 @@ def test_uncastable_value_fails_and_writes_nothing(spark, scratch):
     assert not os.path.exists(out)
 
 
+HOLDINGS_HEADER = "item_id,title,item_type,shelf\n"
+
+
+@pytest.mark.parametrize("fmt,text", [
+    ("csv", HOLDINGS_HEADER + "10,X,book,A\n11,Y\n"),
+    ("csv", HOLDINGS_HEADER + "10,X,book,A\n11,Y,book,A,B\n"),
+    ("csv", HOLDINGS_HEADER + '10,"two\nlines",book,A\n'),
+    ("json", '{"item_id": 10, "title": "X", "item_type": "book"}\n{"item_id": 11, "title": "Y'),
+], ids=["short row", "surplus field", "line break in quotes", "truncated object"])
+def test_broken_records_fail_and_write_nothing(spark, scratch, fmt, text):
+    # Deliberately corrupted records, made up for the test.
+    _write_text(f"{scratch}/in", f"a.{fmt}", text)
+    with pytest.raises(loaders.LoadError, match="record cannot be read"):
+        loaders.catalog_load(spark, f"{scratch}/in", fmt, f"{scratch}/out")
+    assert not os.path.exists(f"{scratch}/out")
+
+
+def test_csv_text_is_kept_as_it_is(spark, scratch):
+    # Made-up titles: empty, missing, with quotes, a backslash and a line break.
+    _write_text(f"{scratch}/in", "a.csv", HOLDINGS_HEADER + '10,"",book,\n11,,book,A\n'
+                '12,"The ""Best"", vol. 1",book,A\n13,a\\b,,A\n14,"two\nlines",map,A\n')
+    got = loaders.catalog_load(spark, f"{scratch}/in", "csv", f"{scratch}/out", multiLine=True)
+    assert sorted(map(tuple, got.collect())) == [
+        (10, "", "book"), (11, None, "book"), (12, 'The "Best", vol. 1', "book"), (13, "a\\b", None),
+        (14, "two\nlines", "map")]
+
+
 def test_rounding_money_is_refused(spark, scratch):
     src = f"{scratch}/repay_csv"
     _write_text(src, "a.csv", "repayment_id,loan_id,paid_on,amount,received_at\n"
