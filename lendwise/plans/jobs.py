@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.operators import (balances, circulation, estimates, identity, integrity, reports,
-                                statements, status)
+from lendwise.operators import (balances, circulation, estimates, identity, integrity, membership,
+                                privacy, reports, shortages, statements, status)
 from lendwise.operators import changes as changes_ops
 from lendwise.operators import clean as clean_ops
 from lendwise.schemas import REPAYMENT_COLUMNS
@@ -340,3 +340,27 @@ def fines_written_off(spark, tables_dir, as_of=P.AS_OF, daily_rate=P.DAILY_RATE,
                       cutoff=P.WRITE_OFF_CUTOFF):
     members, loans, repayments = _t(spark, tables_dir, "members", "loans", "repayments")
     return balances.fines_written_off(members, loans, repayments, as_of, daily_rate, cutoff)
+
+
+def member_borrowing_limits(spark, tables_dir, as_of=P.AS_OF):
+    tables = _t(spark, tables_dir, "members", "loans", "memberships", "categories")
+    return membership.member_borrowing_limits(*tables, as_of)
+
+
+def member_retention_by_cohort(spark, tables_dir, as_of=P.AS_OF):
+    members, loans = _t(spark, tables_dir, "members", "loans")
+    return membership.member_retention_by_cohort(members, loans, as_of)
+
+
+def title_shortages(spark, tables_dir, first_day=P.FIRST_DAY, last_day=P.LAST_DAY):
+    holdings, loans = _t(spark, tables_dir, "holdings", "loans")
+    return shortages.title_shortages(holdings, loans, first_day, last_day)
+
+
+def loan_history_anonymize(spark, tables_dir, as_of=P.AS_OF, days=P.ANONYMOUS_AFTER_DAYS,
+                           daily_rate=P.DAILY_RATE, output_root=None):
+    """Write the loan table without the borrowers of old, settled loans; return it."""
+    loans, repayments = _t(spark, tables_dir, "loans", "repayments")
+    root = output_root or new_work_dir(spark, "anonymous-loans")
+    return _write_version_and_read(
+        privacy.loan_history_anonymize(loans, repayments, as_of, days, daily_rate), root)

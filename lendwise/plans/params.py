@@ -31,3 +31,5 @@ DIFF_FROM = dt.date(2024, 9, 30)
 #: register's point in time.
 RECORD_INSTANT = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
 REGISTER_INSTANT = dt.datetime(2025, 2, 15, tzinfo=dt.timezone.utc)
+#: Days after its return from which a settled loan no longer names its member.
+ANONYMOUS_AFTER_DAYS = 365

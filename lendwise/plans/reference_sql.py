@@ -8,7 +8,7 @@ suite runs them on an independent SQL engine and compares results.
 from __future__ import annotations
 
 from lendwise.operators import (balances, changes, circulation, clean, estimates, integrity,
-                                reports, statements, status)
+                                membership, privacy, reports, shortages, statements, status)
 from lendwise.plans import closing
 from lendwise.plans import params as P
 from lendwise.streaming import repayments as repayment_streams
@@ -89,6 +89,11 @@ def reference_sql() -> dict[str, str]:
         "fines_written_off": _with_prefix(balances.FINES_WRITTEN_OFF_SQL,
                                           cutoff=P.WRITE_OFF_CUTOFF.isoformat()),
         "title_availability": _with_prefix(circulation.TITLE_AVAILABILITY_SQL),
+        "title_shortages": _with_prefix(shortages.TITLE_SHORTAGES_SQL),
+        "member_borrowing_limits": _with_prefix(membership.MEMBER_BORROWING_LIMITS_SQL),
+        "member_retention_by_cohort": _with_prefix(membership.MEMBER_RETENTION_BY_COHORT_SQL),
+        "loan_history_anonymize": _with_prefix(privacy.LOAN_HISTORY_ANONYMIZE_SQL,
+                                               days=P.ANONYMOUS_AFTER_DAYS),
         "approx_top_items": _with_prefix(estimates.APPROX_TOP_ITEMS_SQL,
                                          share=P.TOP_ITEM_SHARE),
         "member_monthly_statement": _with_prefix(statements.MEMBER_MONTHLY_STATEMENT_SQL),

@@ -10,7 +10,8 @@ import duckdb
 from lendwise.sources.tables import table_path
 
 LENDING_TABLES = ["members", "holdings", "loans", "repayments", "member_changes",
-                  "checkouts", "loan_returns"]
+                  "checkouts", "loan_returns",
+                  "memberships", "categories"]
 
 
 def _norm(v):
