@@ -89,8 +89,7 @@ def _count(trusted_folder: str):
                 if this != block:
                     if tally:
                         yield rows(block, tally)
-                    found = delivered(trusted_folder, this, ["doc_id"])
-                    trusted = set(found["doc_id"].to_pylist()) if found else set()
+                    trusted = set(delivered(trusted_folder, this, ["doc_id"])["doc_id"].to_pylist())
                     block, tally = this, None
                 if text := text.as_py():
                     tally = tally or _Tally()
@@ -178,12 +177,12 @@ def score_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995,
             .withColumn("judges", F.pmod(F.xxhash64("good"), F.lit(5)) == 0))
     counted = good.where("NOT judges")
     folder = deliver(texts.select("block", "doc_id").join(counted, F.col("doc_id") == F.col("good"))
-                     .select("block", "doc_id"), "trusted-documents")
+                     .select("block", "doc_id"), texts, "trusted-documents")
     held = written(texts.select("block", "doc_id", "text")
                    .mapInArrow(_count(folder), "block long, gram long, n long"), "block-ngrams")
     grams = written(held.groupBy("gram").agg(F.sum("n").alias("n")), "ngram-counts")
     costs = ngram_costs(grams.where("n > 0"), grams.select("gram"))
-    answers = deliver(held.select("block", "gram").join(costs, "gram"), "ngram-costs")
+    answers = deliver(held.select("block", "gram").join(costs, "gram"), texts, "ngram-costs")
     scored = written(texts.mapInArrow(_score(answers), "doc_id long, lang string, cost double, chars long")
                      .join(good, F.col("doc_id") == F.col("good"), "left"), "text-costs")
     typical = scored.where("judges").agg(F.sum("cost") / F.nullif(F.sum("chars"), F.lit(0))).first()[0]

@@ -108,7 +108,7 @@ class _Answers:
     def __init__(self, folder: str, block: int):
         table = delivered(folder, block, ["names", "lows", "mixed"])
         names, self.lows, self.mixed = (
-            np.frombuffer(b"".join(table[c].to_pylist()) if table else b"", kind)
+            np.frombuffer(b"".join(table[c].to_pylist()), kind)
             for c, kind in (("names", np.uint64), ("lows", np.int64), ("mixed", np.bool_)))
         order = np.argsort(names)
         self.names, self.lows, self.mixed = names[order], self.lows[order], self.mixed[order]
@@ -284,7 +284,7 @@ def repeated_text(docs: DataFrame) -> DataFrame:
 
     def compared(choose: Callable, *folders: str) -> str:
         sent = texts.select("block", "doc_id", "text").mapInArrow(_gather(ranges, list(folders), choose), _PACKED)
-        return deliver(sent.groupBy("range").applyInArrow(_sort, _ANSWER), "repeated-names")
+        return deliver(sent.groupBy("range").applyInArrow(_sort, _ANSWER), texts, "repeated-names")
 
     strings = compared(_chosen_strings)
     wholes = compared(_whole_segments, strings)
