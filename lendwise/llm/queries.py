@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwise.llm.clustering import cluster_vectors
 from lendwise.llm.exact_dedup import deduplicate_once
 from lendwise.llm.mixing import curriculum
 from lendwise.llm.near_texts import near_texts
@@ -79,3 +80,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped by similar text."""
     return near_texts(read_table(spark, tables_dir, "documents"), 0.8)
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster around one of 40 centroids."""
+    return cluster_vectors(read_table(spark, tables_dir, "embeddings"), clusters=40, rounds=5)
