@@ -11,6 +11,7 @@ from lendwise.llm.mixing import curriculum
 from lendwise.llm.near_texts import near_texts
 from lendwise.llm.near_vectors import near_vectors
 from lendwise.llm.packing import pack, write_buckets
+from lendwise.llm.page_text import page_texts
 from lendwise.llm.quality import score_quality
 from lendwise.llm.repeated_text import repeated_text
 from lendwise.llm.token_files import read_token_files, write_token_files
@@ -85,3 +86,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding's cluster around one of 40 centroids."""
     return cluster_vectors(read_table(spark, tables_dir, "embeddings"), clusters=40, rounds=5)
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page's main text."""
+    return page_texts(read_table(spark, tables_dir, "pages"))
