@@ -33,23 +33,22 @@ def repayment_stream_ingest(spark, tables_dir, work_dir=None):
 def live_total_repaid_stream(spark, tables_dir, work_dir=None):
     work = work_dir or new_work_dir(spark, "live-total")
     stream = read_table_stream(spark, tables_dir, "repayments")
-    repayments.run_live_total(stream, f"{work}/checkpoint", f"{work}/deltas")
-    return repayments.read_live_total(spark, f"{work}/deltas")
+    repayments.run_live_total(stream, f"{work}/checkpoint", f"{work}/table")
+    return repayments.read_live_total(spark, f"{work}/table")
 
 
 def member_changes_stream_apply(spark, tables_dir, work_dir=None):
     work = work_dir or new_work_dir(spark, "member-changes-stream")
-    stream = read_table_stream(spark, tables_dir, "member_changes")
-    registers.run_member_changes(stream, f"{work}/checkpoint", f"{work}/changes")
-    return registers.current_register(read_table(spark, tables_dir, "members"),
-                                      f"{work}/changes")
+    registers.run_member_changes(read_table(spark, tables_dir, "members"),
+                                 read_table_stream(spark, tables_dir, "member_changes"),
+                                 f"{work}/checkpoint", f"{work}/register")
+    return registers.current_register(spark, f"{work}/register")
 
 
 def circulation_stream_apply(spark, tables_dir, work_dir=None):
     work = work_dir or new_work_dir(spark, "circulation-stream")
-    registers.run_feed_log(read_table_stream(spark, tables_dir, "checkouts"),
-                           f"{work}/checkouts-checkpoint", f"{work}/checkouts")
-    registers.run_feed_log(read_table_stream(spark, tables_dir, "loan_returns"),
-                           f"{work}/returns-checkpoint", f"{work}/returns")
-    return registers.current_loans(read_table(spark, tables_dir, "loans"),
-                                   f"{work}/checkouts", f"{work}/returns")
+    registers.run_circulation(read_table(spark, tables_dir, "loans"),
+                              read_table_stream(spark, tables_dir, "checkouts"),
+                              read_table_stream(spark, tables_dir, "loan_returns"),
+                              f"{work}/checkpoint", f"{work}/loans")
+    return registers.current_loans(spark, f"{work}/loans")

@@ -1,53 +1,87 @@
-"""Streaming application of the member change feed and the circulation feeds.
+"""The member register and the loan table, kept current by their change feeds.
 
-Each micro-batch is upserted into a keyed change log (see
-:mod:`lendwise.streaming.sinks`); the current table is the base table
-merged with the log by the same bulk operators used for batch runs, so a
-table built from any split of the streams, with any restarts, equals the
-bulk result.
+Both are :class:`~lendwise.streaming.tables.StreamTable`: a micro-batch is upserted into
+the stored table, and the result is the same however the streams were split or restarted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType
 
-from lendwise.operators.changes import loans_apply_transactions, members_apply_changes
-from lendwise.schemas import CHECKOUTS, LOAN_RETURNS, MEMBER_CHANGES
-from lendwise.streaming import sinks
-
-
-def run_member_changes(stream: DataFrame, checkpoint: str, log_root: str,
-                       run_to_end: bool = True):
-    """Log each micro-batch's newest change per member (by change_seq)."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        values = [c for c in MEMBER_CHANGES.fieldNames() if c != "member_id"]
-        latest = batch.groupBy("member_id").agg(F.max(F.struct(*values)).alias("c"))
-        sinks.write_batch(latest.select("member_id", *[F.col(f"c.{c}").alias(c) for c in values])
-                          .select(*MEMBER_CHANGES.fieldNames()), log_root, batch_id)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
-    return sinks.run_to_end(writer) if run_to_end else writer.start()
-
-
-def current_register(members: DataFrame, log_root: str) -> DataFrame:
-    """The register with every logged change applied; an older change never wins."""
-    spark = members.sparkSession
-    changes = sinks.read_log(spark, log_root, MEMBER_CHANGES).drop("batch_id")
-    return members_apply_changes(members, changes)
-
-
-def run_feed_log(stream: DataFrame, checkpoint: str, log_root: str, run_to_end: bool = True):
-    """Log each micro-batch of a feed (exact repeats within the batch collapse)."""
-    def append(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.distinct(), log_root, batch_id)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
-    return sinks.run_to_end(writer) if run_to_end else writer.start()
-
-
-def current_loans(loans: DataFrame, checkout_log: str, returns_log: str) -> DataFrame:
-    """The loan table with every logged checkout and return scan applied."""
-    spark: SparkSession = loans.sparkSession
-    checkouts = sinks.read_log(spark, checkout_log, CHECKOUTS).drop("batch_id")
-    returns = sinks.read_log(spark, returns_log, LOAN_RETURNS).drop("batch_id")
-    applied, _ = loans_apply_transactions(loans, checkouts, returns)
-    return applied
+from lendwise.schemas import LOAN_COLUMNS, LOANS, MEMBER_COLUMNS, MEMBERS
+from lendwise.streaming.tables import StreamTable, run
+
+_REGISTER = StructType([*MEMBERS.fields, StructField("change_seq", LongType())])
+_CIRCULATION = StructType([*LOANS.fields, StructField("extracted", BooleanType()),
+                           StructField("scanned_on", DateType())])
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    """Each member's record with the highest change_seq; one without ranks lowest."""
+    values = [c for c in MEMBER_COLUMNS if c != "member_id"]
+    newest = rows.groupBy("member_id").agg(F.max(F.struct("change_seq", *values)).alias("r"))
+    return newest.select("member_id", *[F.col(f"r.{c}").alias(c) for c in [*values, "change_seq"]])
+
+
+def member_register(root: str) -> StreamTable:
+    return StreamTable(root, _REGISTER, _newest)
+
+
+def run_member_changes(members: DataFrame, changes: DataFrame, checkpoint: str, root: str,
+                       until_done: bool = True):
+    """Upsert a stream of changes into the register that starts as ``members``."""
+    table = member_register(root)
+    table.start(members.withColumn("change_seq", F.lit(None).cast("long")))
+    return run(changes.writeStream.option("checkpointLocation", checkpoint)
+               .foreachBatch(lambda batch, number: table.upsert(_newest(batch), number)), until_done)
+
+
+def current_register(spark: SparkSession, root: str) -> DataFrame:
+    """The register with every change so far; an older change never wins."""
+    return member_register(root).read(spark).select(*MEMBER_COLUMNS)
+
+
+def _first_scans(rows: DataFrame) -> DataFrame:
+    """Distinct loan rows, and one row per scanned loan_id with its earliest scan."""
+    return rows.groupBy(*LOAN_COLUMNS, "extracted").agg(F.min("scanned_on").alias("scanned_on"))
+
+
+def loan_table(root: str) -> StreamTable:
+    return StreamTable(root, _CIRCULATION, _first_scans)
+
+
+def _rows(df: DataFrame, **values) -> DataFrame:
+    """``df`` with the loan table's columns; what it lacks comes from ``values`` or is null."""
+    return df.select(*[values[f.name].cast(f.dataType).alias(f.name) if f.name in values
+                       else F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in _CIRCULATION.fields])
+
+
+def run_circulation(loans: DataFrame, checkouts: DataFrame, returns: DataFrame, checkpoint: str,
+                    root: str, until_done: bool = True):
+    """Upsert streams of checkouts and return scans into the table that starts as ``loans``.
+
+    Both feeds are one stream with one checkpoint.  A scan is stored beside the loans, as
+    it may come before its checkout or before an earlier scan of the same loan.
+    """
+    table = loan_table(root)
+    table.start(_rows(loans, extracted=F.lit(True)))
+    feed = _rows(checkouts, extracted=F.lit(False)).union(
+        _rows(returns, returned_on=F.lit(None), scanned_on=F.col("returned_on")))
+    return run(feed.writeStream.option("checkpointLocation", checkpoint)
+               .foreachBatch(lambda batch, number: table.upsert(_first_scans(batch), number)), until_done)
+
+
+def current_loans(spark: SparkSession, root: str) -> DataFrame:
+    """The loan table with every checkout and scan so far.
+
+    A checkout whose loan_id was in the starting table is left out, as are scans of
+    unknown loans.
+    """
+    loan = Window.partitionBy("loan_id")
+    return (loan_table(root).read(spark)
+            .select("*", F.max("extracted").over(loan).alias("known"), F.min("scanned_on").over(loan).alias("scan"))
+            .where(F.col("extracted") == F.col("known"))
+            .withColumn("returned_on", F.coalesce("returned_on", "scan")).select(*LOAN_COLUMNS))

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from lendwise.operators.clean import canonical_loans, canonical_payments, distinct_payments
+from lendwise.operators.clean import canonical_loans, distinct_payments
 from lendwise.schemas import MONEY_SUM, PAYMENT_KEY, REPAYMENT_COLUMNS, REPAYMENTS
 from lendwise.session import ensure_checkpoint_dir
-from lendwise.streaming import sinks
+from lendwise.streaming.tables import StreamTable, run
 
 MONITOR_SCHEMA = StructType([StructField("member_id", LongType()),
                              StructField("paid_on", REPAYMENTS["paid_on"].dataType),
                              StructField("repayment_count", LongType()),
                              StructField("total_repaid", MONEY_SUM)])
-_PAYMENT = StructType([REPAYMENTS[c] for c in PAYMENT_KEY])
 
 
 def repayment_monitor(stream: DataFrame, loans: DataFrame, lateness_days: int) -> DataFrame:
@@ -54,73 +53,111 @@ def loan_owners(loans: DataFrame) -> DataFrame:
     return canonical_loans(loans).select("loan_id", "member_id").checkpoint()
 
 
+def _latest_totals(rows: DataFrame) -> DataFrame:
+    """For each (member_id, paid_on) the totals of its most recent upsert."""
+    return (rows.groupBy("member_id", "paid_on")
+            .agg(F.max(F.struct("batch_id", "repayment_count", "total_repaid")).alias("r"))
+            .select("member_id", "paid_on", "r.repayment_count", "r.total_repaid", "r.batch_id"))
+
+
+def monitor_table(root: str) -> StreamTable:
+    return StreamTable(root, StructType([*MONITOR_SCHEMA.fields, StructField("batch_id", LongType())]),
+                       _latest_totals)
+
+
 def run_repayment_monitor(stream: DataFrame, loans: DataFrame, lateness_days: int,
-                          checkpoint: str, sink_root: str, run_to_end: bool = True):
-    """Run the monitor, upserting each micro-batch's updated rows into the sink log.
+                          checkpoint: str, root: str, until_done: bool = True):
+    """Run the monitor, upserting each micro-batch's updated rows into the stored table.
 
     The rows of a batch carry the full current totals of the (member_id,
     paid_on) keys it changed; the latest batch's row per key is the value.
     """
-    loans = loan_owners(loans)
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, sink_root, batch_id)
-    writer = (repayment_monitor(stream, loans, lateness_days).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(upsert))
-    return sinks.run_to_end(writer) if run_to_end else writer.start()
+    table = monitor_table(root)
+    return run(repayment_monitor(stream, loan_owners(loans), lateness_days).writeStream.outputMode("update")
+               .option("checkpointLocation", checkpoint).foreachBatch(
+                   lambda batch, number: table.upsert(batch.withColumn("batch_id", F.lit(number)), number)),
+               until_done)
 
 
-def read_monitor(spark: SparkSession, sink_root: str) -> DataFrame:
-    """Current monitor table: for each (member_id, paid_on) its most recent upsert."""
-    log = sinks.read_log(spark, sink_root, MONITOR_SCHEMA)
-    latest = log.groupBy("member_id", "paid_on").agg(F.max_by(
-        F.struct("repayment_count", "total_repaid"), "batch_id").alias("r"))
-    return latest.select("member_id", "paid_on", "r.repayment_count", "r.total_repaid")
+def read_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Current totals per (member_id, paid_on)."""
+    return monitor_table(root).read(spark).select(*MONITOR_SCHEMA.fieldNames())
 
 
-def run_repayment_ingest(stream: DataFrame, checkpoint: str, table_root: str,
-                         run_to_end: bool = True):
+def recorded_table(root: str) -> StreamTable:
+    return StreamTable(root, REPAYMENTS, lambda rows: distinct_payments(rows).select(*REPAYMENT_COLUMNS))
+
+
+def run_repayment_ingest(stream: DataFrame, checkpoint: str, root: str, until_done: bool = True):
     """Record each payment of the stream once, with its earliest received_at.
 
-    Each micro-batch collapses its own redeliveries, then drops payments
-    already recorded by earlier batches (an anti join on the identifying
-    columns against the log, excluding the batch itself so a replay
-    rewrites the same rows).  No watermark: however late, a new payment is
-    recorded.
+    Spark's state store remembers the payments, so a micro-batch never reads those recorded
+    before.  A payment is written when it is new or turns out to have been received
+    earlier than thought; other redeliveries add nothing.  There is no watermark: however
+    late, a new payment is recorded.
     """
-    def record(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = sinks.read_log_before(spark, table_root, REPAYMENTS, batch_id).select(*PAYMENT_KEY)
-        fresh = distinct_payments(batch).join(earlier, PAYMENT_KEY, "left_anti")
-        sinks.write_batch(fresh.select(*REPAYMENT_COLUMNS), table_root, batch_id)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(record)
-    return sinks.run_to_end(writer) if run_to_end else writer.start()
+    table = recorded_table(root)
+    seen = (stream.withColumn("batch_at", F.current_timestamp()).groupBy(*PAYMENT_KEY)
+            .agg(F.min(F.struct("received_at", "batch_at")).alias("first"))
+            .where(F.col("first.batch_at") == F.current_timestamp())
+            .select(*PAYMENT_KEY, "first.received_at"))
+    return run(seen.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+               .foreachBatch(table.upsert), until_done)
 
 
-def read_recorded(spark: SparkSession, table_root: str) -> DataFrame:
-    return sinks.read_log(spark, table_root, REPAYMENTS).select(*REPAYMENT_COLUMNS)
+def read_recorded(spark: SparkSession, root: str) -> DataFrame:
+    return recorded_table(root).read(spark)
 
 
-def run_live_total(stream: DataFrame, checkpoint: str, sink_root: str, run_to_end: bool = True):
-    """Keep a running total of fines repaid from the stream.
+#: What the payments of a batch add to the total, and the payments taken back from it.
+_TOTALS = StructType([StructField("taken_back", BooleanType()), StructField("repayment_id", LongType()),
+                      StructField("repayment_count", LongType()), StructField("total_repaid", MONEY_SUM)])
 
-    Each micro-batch logs its distinct payments in a folder of its own, which
-    a replay rewrites.  Redeliveries and conflicting ids across batches are
-    settled when the total is read.
-    """
-    def log(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.select(*PAYMENT_KEY).distinct(), sink_root, batch_id)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(log)
-    return sinks.run_to_end(writer) if run_to_end else writer.start()
+
+def _summed(rows: DataFrame) -> DataFrame:
+    """One row of what was added, and one per payment taken back, however often it was."""
+    both = ["repayment_count", "total_repaid"]
+    return rows.groupBy("taken_back", "repayment_id").agg(*[
+        F.when(F.col("taken_back"), F.min(c)).otherwise(F.sum(c)).cast(_TOTALS[c].dataType).alias(c) for c in both])
+
+
+def total_table(root: str) -> StreamTable:
+    return StreamTable(root, _TOTALS, _summed)
 
 
-def read_live_total(spark: SparkSession, sink_root: str) -> DataFrame:
+def run_live_total(stream: DataFrame, checkpoint: str, root: str, until_done: bool = True):
+    """Keep a running total of fines repaid from the stream.
+
+    Spark's state store keeps each repayment_id's first payment.  It is added to the total in
+    the micro-batch that brings it.  Once the id also comes with other content, the
+    first payment is taken back, under its id, so that it is taken back once only.
+    """
+    table, content = total_table(root), ["loan_id", "paid_on", "amount"]
+    ids = stream.withColumn("batch_at", F.current_timestamp()).groupBy("repayment_id").agg(
+        F.min(F.struct("batch_at", *content)).alias("first"),
+        F.min(F.struct(*content)).alias("least"), F.max(F.struct(*content)).alias("greatest"))
+    ids = ids.select("repayment_id", "first.amount", (F.col("first.batch_at") == F.current_timestamp()).alias("new"),
+                     (~F.col("least").eqNullSafe(F.col("greatest"))).alias("conflict"))
+
+    def add(batch: DataFrame, number: int) -> None:
+        # One pass, as each pass over the batch would update the state again.
+        rows = batch.na.fill(0, ["amount"]).selectExpr("""stack(2,
+            false, CAST(NULL AS BIGINT), new, 1L, CAST(amount AS DECIMAL(28,2)),
+            true, repayment_id, conflict, -1L, CAST(-amount AS DECIMAL(28,2))
+        ) AS (taken_back, repayment_id, counts, repayment_count, total_repaid)""")
+        table.upsert(_summed(rows.where("counts")), number)
+    return run(ids.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(add),
+               until_done)
+
+
+def read_live_total(spark: SparkSession, root: str) -> DataFrame:
     """One row: repayment_count and total_repaid, (0, 0.00) before any payment.
 
-    A repayment_id logged with differing content is left out.
+    Reads one row per stored run and those of ids with differing content, which are left out.
     """
-    payments = canonical_payments(sinks.read_log(spark, sink_root, _PAYMENT))
-    return payments.agg(F.count(F.lit(1)).alias("repayment_count"),
-                        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("total_repaid"))
+    return total_table(root).read(spark).agg(
+        F.coalesce(F.sum("repayment_count"), F.lit(0)).alias("repayment_count"),
+        F.coalesce(F.sum("total_repaid"), F.lit(0)).cast(MONEY_SUM).alias("total_repaid"))
 
 
 # What each stream's final table holds when the whole table arrives in one

@@ -1,16 +1,20 @@
 """Streams split into several micro-batches, stopped and restarted from the checkpoint."""
 
 import os
+from decimal import Decimal as D
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lendwise import schemas
 from lendwise.plans.reference_sql import reference_sql
 from lendwise.sources.tables import read_table, table_path
 from lendwise.streaming import registers, repayments
 from lendwise.streaming.sources import read_table_stream
+from lendwise.streaming.tables import StreamTable
 from tests.compare import assert_same, normalized
 from tests.hand import AS_OF, LOANS, d, ts
 
@@ -71,38 +75,68 @@ def test_ingest_and_live_total_survive_restart(spark, data_root, scratch, datase
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_member_changes_survive_restart(spark, data_root, scratch, dataset):
     src = f"{data_root}/{dataset}"
-    files = _split(src, "member_changes", "changed_at", 4, f"{scratch}/parts")
+    files = _split(src, "member_changes", "changed_at", 9, f"{scratch}/parts")
     feed = f"{scratch}/feed"
-    for upto in (1, 4):
+    for upto in (1, 9):
         _stage(files, feed, upto)
-        registers.run_member_changes(_stream(spark, feed, "member_changes"),
-                                     f"{scratch}/cp", f"{scratch}/log")
-    got = registers.current_register(read_table(spark, src, "members"), f"{scratch}/log")
-    assert_same(got, src, SQL["members_apply_changes"])
+        registers.run_member_changes(read_table(spark, src, "members"), _stream(spark, feed, "member_changes"),
+                                     f"{scratch}/cp", f"{scratch}/register")
+    assert_same(registers.current_register(spark, f"{scratch}/register"), src, SQL["members_apply_changes"])
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_circulation_scans_before_checkouts(spark, data_root, scratch, dataset):
     src = f"{data_root}/{dataset}"
     co = _split(src, "checkouts", "loaned_on", 3, f"{scratch}/co-parts")
-    rt = _split(src, "loan_returns", "returned_on", 3, f"{scratch}/rt-parts")
-    # All return scans arrive first, then the checkouts in two runs.
+    rt = _split(src, "loan_returns", "returned_on DESC", 3, f"{scratch}/rt-parts")
+    # All return scans arrive first, the latest ones leading, then the checkouts in two runs.
     _stage(rt, f"{scratch}/rt", 3)
-    registers.run_feed_log(_stream(spark, f"{scratch}/rt", "loan_returns"),
-                           f"{scratch}/rt-cp", f"{scratch}/rt-log")
-    for upto in (1, 3):
+    for upto in (0, 1, 3):
         _stage(co, f"{scratch}/co", upto)
-        registers.run_feed_log(_stream(spark, f"{scratch}/co", "checkouts"),
-                               f"{scratch}/co-cp", f"{scratch}/co-log")
-    got = registers.current_loans(read_table(spark, src, "loans"), f"{scratch}/co-log",
-                                  f"{scratch}/rt-log")
-    assert_same(got, src, SQL["loans_apply_transactions"])
+        registers.run_circulation(read_table(spark, src, "loans"), _stream(spark, f"{scratch}/co", "checkouts"),
+                                  _stream(spark, f"{scratch}/rt", "loan_returns"), f"{scratch}/cp", f"{scratch}/loans")
+    assert_same(registers.current_loans(spark, f"{scratch}/loans"), src, SQL["circulation_stream_apply"])
+
+
+def test_runs_hold_every_batch_once(spark, scratch):
+    schema = StructType([StructField("key", LongType()), StructField("total", LongType())])
+    table = StreamTable(f"{scratch}/t", schema, lambda r: r.groupBy("key").agg(F.sum("total").alias("total")), 2)
+    rows = lambda n: spark.createDataFrame([(n % 3, 10 ** n), (7, 1)], schema)
+    table.start(rows(0))
+    table.start(rows(5))  # a restart keeps the table that was there
+    want = {0: 1, 7: 1}
+    for n in range(9):
+        for _ in range(1 + n % 2):  # every other batch is replayed
+            table.upsert(rows(n + 1), n)
+        want[(n + 1) % 3] = want.get((n + 1) % 3, 0) + 10 ** (n + 1)
+        want[7] += 1
+        assert {r.key: r.total for r in table.read(spark).collect()} == want
+    assert table.runs(spark) == [(0, 8), (9, 9)]
+
+
+def test_redelivered_and_conflicting_payments(spark, scratch):
+    # Made-up payments: 1 has no date and comes twice, 2 comes with another amount in a later
+    # batch and again after that, 3 with two amounts at once, 4 earlier than it was first received.
+    pay = lambda i, amount, hour, day="2024-03-03": (i, 101, day and d(day), D(amount), ts(f"2024-03-04T{hour}:00:00"))
+    batches = [[pay(1, "1.00", "01", None), pay(2, "2.00", "01"), pay(4, "4.00", "09")],
+               [pay(1, "1.00", "02", None), pay(2, "2.50", "02"), pay(3, "3.00", "02"), pay(3, "3.50", "02")],
+               [pay(2, "2.50", "03"), pay(2, "2.75", "03"), pay(4, "4.00", "03"), pay(3, "3.00", "03")]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schemas.REPAYMENTS).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        stream = spark.readStream.schema(schemas.REPAYMENTS).parquet(f"{scratch}/feed")
+        repayments.run_live_total(stream, f"{scratch}/total-cp", f"{scratch}/total")
+        repayments.run_repayment_ingest(stream, f"{scratch}/cp", f"{scratch}/recorded")
+        total = repayments.read_live_total(spark, f"{scratch}/total").first()
+        assert tuple(total) == [(3, D("7.00")), (2, D("5.00")), (2, D("5.00"))][i]
+    got = {(r.repayment_id, r.amount, r.received_at.hour) for r in
+           repayments.read_recorded(spark, f"{scratch}/recorded").collect()}
+    assert got == {(1, D("1.00"), 1), (2, D("2.00"), 1), (2, D("2.50"), 2), (2, D("2.75"), 3),
+                   (3, D("3.00"), 2), (3, D("3.50"), 2), (4, D("4.00"), 3)}
 
 
 def test_monitor_watermark_and_redelivery(spark, scratch):
     # Made-up repayments for the test: four payments on time, then a second
     # run with a redelivery, an out-of-order but on-time payment and a late one.
-    from decimal import Decimal as D
     loans = spark.createDataFrame(LOANS, schemas.LOANS)
     first = [(1, 101, d("2024-03-03"), D("1.00"), ts("2024-03-03T10:00:00")),
              (2, 101, d("2024-03-03"), D("0.50"), ts("2024-03-03T11:00:00")),
