@@ -1,7 +1,7 @@
 """Applying change feeds in bulk: member register, loan history, repayments.
 
 Parquet tables are immutable, so every operator returns the table's next
-version as a DataFrame; :mod:`lendwise.sources.versions` writes it to a new
+version as a DataFrame; :mod:`lendwise.sources.storage` writes it to a new
 folder.  Each is idempotent: applying the same feed to its own output
 changes nothing.
 """
@@ -59,7 +59,8 @@ def loans_apply_transactions(loans: DataFrame, checkouts: DataFrame,
 
     Returns ``(loans, quarantine)``.  New checkouts are those whose loan_id
     is not yet in the loan table; every unreturned row takes the earliest
-    scan of its loan_id; rows already returned keep their date.  Scans of
+    scan of its loan_id; rows already returned keep their date, and rows that
+    are equal after that count once, so a rerun changes nothing.  Scans of
     loan ids found nowhere go to the quarantine.
     """
     base = loans.select(*LOAN_COLUMNS).distinct()
@@ -69,7 +70,7 @@ def loans_apply_transactions(loans: DataFrame, checkouts: DataFrame,
     first_scan = returns.groupBy("loan_id").agg(F.min("returned_on").alias("_scan"))
     applied = (base.unionByName(fresh).join(first_scan, "loan_id", "left")
                .withColumn("returned_on", F.coalesce(F.col("returned_on"), F.col("_scan")))
-               .select(*LOAN_COLUMNS))
+               .select(*LOAN_COLUMNS).distinct())
     # Ids of the new table are the ids of the loans and of all checkouts (a
     # checkout whose id is already a loan adds no new id), read from the raw
     # feeds so the quarantine does not rebuild the table.
@@ -105,34 +106,25 @@ def split_by_arrival(repayments: DataFrame, instant) -> tuple[DataFrame, DataFra
             repayments.where(F.col("received_at") >= t))
 
 
-#: Reasons a repayment is quarantined at ingestion.
-QUARANTINE_REASONS = ("unknown_loan", "non_positive_amount", "paid_before_loaned",
-                      "conflicting_id")
-
-
-def validate_repayments(batch: DataFrame, loans: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a batch into (valid payments, quarantined payments with reason).
+def check_repayments(batch: DataFrame, loans: DataFrame) -> DataFrame:
+    """The batch's distinct payments with the ``reasons`` to quarantine them, if any.
 
     A payment is quarantined if its loan is unknown, its amount is not
     positive, it was paid before every version of its loan began, or its
-    repayment_id also names a payment with different content.  A payment
-    can be quarantined for several reasons; it gets a row for each.
+    repayment_id also names a payment with different content.
     """
     payments = distinct_payments(batch)
     loan_start = loans.groupBy("loan_id").agg(F.min("loaned_on").alias("_first_loaned"))
-    versions = payments.groupBy("repayment_id").agg(F.count(F.lit(1)).alias("_versions"))
+    versions = (payments.groupBy(F.col("repayment_id").alias("_id")).agg(F.count(F.lit(1)).alias("_versions"))
+                .where("_versions > 1"))
     checked = (payments.join(loan_start.withColumn("_known", F.lit(True)), "loan_id", "left")
-               .join(versions, "repayment_id"))
+               .join(versions, F.col("repayment_id").eqNullSafe(F.col("_id")) & (F.col("_versions") > 1), "left"))
     reasons = F.filter(F.array(
         F.when(F.col("_known").isNull(), F.lit("unknown_loan")),
         F.when(F.col("amount") <= 0, F.lit("non_positive_amount")),
         F.when(F.col("paid_on") < F.col("_first_loaned"), F.lit("paid_before_loaned")),
-        F.when(F.col("_versions") > 1, F.lit("conflicting_id"))), lambda r: r.isNotNull())
-    tagged = checked.withColumn("_reasons", reasons)
-    valid = tagged.where(F.size("_reasons") == 0).select(*REPAYMENT_COLUMNS)
-    quarantined = (tagged.where(F.size("_reasons") > 0)
-                   .select(*REPAYMENT_COLUMNS, F.explode("_reasons").alias("reason")))
-    return valid, quarantined
+        F.when(F.col("_versions").isNotNull(), F.lit("conflicting_id"))), lambda r: r.isNotNull())
+    return checked.select(*REPAYMENT_COLUMNS, reasons.alias("reasons"))
 
 
 # SQL statements of the same operators over the raw tables.
@@ -157,7 +149,7 @@ fresh AS (
 ),
 scans AS (SELECT loan_id, min(returned_on) AS first_scan FROM loan_returns GROUP BY loan_id),
 all_rows AS (SELECT * FROM base UNION ALL SELECT * FROM fresh)
-SELECT a.loan_id, a.member_id, a.item_id, a.loaned_on, a.due_on,
+SELECT {distinct} a.loan_id, a.member_id, a.item_id, a.loaned_on, a.due_on,
        coalesce(a.returned_on, s.first_scan) AS returned_on
 FROM all_rows a LEFT JOIN scans s ON s.loan_id = a.loan_id
 """

@@ -12,7 +12,6 @@ from lendwise.operators import (balances, circulation, estimates, identity, inte
                                 privacy, reports, shortages, statements, status)
 from lendwise.operators import changes as changes_ops
 from lendwise.operators import clean as clean_ops
-from lendwise.schemas import REPAYMENT_COLUMNS
 from lendwise.session import ensure_checkpoint_dir, new_work_dir
 from lendwise.sources import ingest, loaders, storage
 from lendwise.plans import closing
@@ -218,7 +217,7 @@ def repayments_record(spark, tables_dir, instant=P.RECORD_INSTANT, output_root=N
     recorded, batch = changes_ops.split_by_arrival(repayments, instant)
     root = output_root or new_work_dir(spark, "repayments")
     table = f"{root}/recorded"
-    clean_ops.distinct_payments(recorded).select(*REPAYMENT_COLUMNS).write.parquet(table)
+    ingest.record_repayments(recorded, table)
     return ingest.record_repayments(batch, table)
 
 

@@ -65,7 +65,7 @@ def reference_sql() -> dict[str, str]:
         "members_register_at": _plain(
             changes.MEMBERS_APPLY_CHANGES_SQL,
             change_filter=f"WHERE changed_at <= TIMESTAMPTZ '{P.REGISTER_INSTANT.isoformat()}'"),
-        "loans_apply_transactions": _plain(changes.LOANS_APPLY_TRANSACTIONS_SQL),
+        "loans_apply_transactions": _plain(changes.LOANS_APPLY_TRANSACTIONS_SQL, distinct="DISTINCT"),
         "repayments_record": _plain(changes.REPAYMENTS_RECORD_SQL,
                                     instant=P.RECORD_INSTANT.isoformat()),
         "repayment_batch_ingest": _plain(changes.REPAYMENT_BATCH_INGEST_SQL),
@@ -84,7 +84,7 @@ def reference_sql() -> dict[str, str]:
         "repayment_stream_ingest": _plain(repayment_streams.REPAYMENT_STREAM_INGEST_SQL),
         "live_total_repaid_stream": _plain(repayment_streams.LIVE_TOTAL_REPAID_SQL),
         "member_changes_stream_apply": _plain(changes.MEMBERS_APPLY_CHANGES_SQL, change_filter=""),
-        "circulation_stream_apply": _plain(changes.LOANS_APPLY_TRANSACTIONS_SQL),
+        "circulation_stream_apply": _plain(changes.LOANS_APPLY_TRANSACTIONS_SQL, distinct=""),
         "outstanding_by_item_type": _with_prefix(balances.OUTSTANDING_BY_ITEM_TYPE_SQL),
         "fines_written_off": _with_prefix(balances.FINES_WRITTEN_OFF_SQL,
                                           cutoff=P.WRITE_OFF_CUTOFF.isoformat()),

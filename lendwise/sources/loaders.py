@@ -6,20 +6,19 @@ the fixed schema, and writes a typed Parquet table.  A missing column or a
 value that cannot be cast fails the job before anything is left behind, and
 so does a record that is cut off or has too few or too many fields.
 
-The per-file column check runs on the executors: the file list (metadata)
-is spread over tasks, each of which reads only the headers or footers of
-its files; only the names of bad files come back to the driver.
+Files are only ever opened by Spark's own readers, so any store that Spark can
+read will do.  Parquet files are checked while they are read: a column that a file lacks
+takes a default that no table holds, and such a value fails the job.  A Parquet file
+without rows has nothing to check.  The header or keys of text files are looked up first.
 """
 
 from __future__ import annotations
 
 import csv
-import io
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DecimalType, StringType, StructField, StructType)
+from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType
 
 from lendwise.schemas import HOLDINGS, LOANS, MEMBERS, REPAYMENTS
 from lendwise.sources import storage
@@ -42,73 +41,64 @@ class LoadError(ValueError):
     """An input file lacks a required column or holds a value of the wrong type."""
 
 
-def _arrow_fs(path: str):
-    from pyarrow import fs
-    if "://" in path:
-        # Spark and Arrow name the same store differently.
-        return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-    return fs.LocalFileSystem(), path.replace("file:", "", 1) if path.startswith("file:") else path
-
-
-def _file_columns(fmt: str):
-    """A mapInPandas function: (path) batches -> (path, columns) batches."""
-    def columns_of(path: str) -> list[str]:
-        filesystem, local = _arrow_fs(path)
-        if fmt == "parquet":
-            import pyarrow.parquet as pq
-            with filesystem.open_input_file(local) as fh:
-                return list(pq.read_schema(fh).names)
-        head = b""
-        with filesystem.open_input_stream(local) as fh:
-            while b"\n" not in head:
-                chunk = fh.read(1 << 16)
-                if not chunk:
-                    break
-                head += chunk
-        first = head.split(b"\n", 1)[0].decode("utf-8-sig")
-        return next(csv.reader(io.StringIO(first)), [])
-
-    def run(batches):
-        for batch in batches:
-            yield pd.DataFrame({"path": batch["path"],
-                                "columns": [columns_of(p) for p in batch["path"]]})
-    return run
-
-
-def check_file_columns(spark: SparkSession, path: str, fmt: str,
-                       required: list[str]) -> dict[tuple, list[str]]:
-    """Raise LoadError naming every file that lacks a required column.
-
-    For CSV, returns the files grouped by their header line (file names are
-    metadata; the distinct headers are few), so each group can be read by
-    its own column names.
-    """
-    if fmt == "json":
-        keys = F.filter(F.json_object_keys("value"), lambda key: key.isin(required))
-        per_file = (spark.read.text(path)
-                    .select(F.input_file_name().alias("path"), F.explode_outer(keys).alias("key"))
-                    .groupBy("path").agg(F.collect_set("key").alias("columns")))
-    else:
-        reader = spark.read.format(fmt)
-        if fmt == "csv":
-            reader = reader.option("header", "true")
-        files = reader.load(path).inputFiles()
-        paths = spark.createDataFrame([(p,) for p in files], "path string")
-        per_file = paths.repartition(max(1, min(len(files), spark.sparkContext.defaultParallelism))) \
-            .mapInPandas(_file_columns(fmt), "path string, columns array<string>")
-    missing = F.filter(F.array(*[F.lit(c) for c in required]),
-                       lambda c: ~F.coalesce(F.array_contains(F.col("columns"), c), F.lit(False)))
-    bad = (per_file.select("path", missing.alias("missing")).where(F.size("missing") > 0)
-           .limit(NAMED_FILES + 1).collect())
+#: What a Parquet column reads as, by type, where its file lacks it.
+ABSENT = {"string": "no such column 5f1c2f6e-58b7-4f0e-9d0e-3c8a7e0b4a11", "bigint": str(-1 << 63),
+          "int": str(-1 << 31), "smallint": str(-1 << 15), "double": "-1.7976931348623157E308",
+          "date": "-9999-01-01", "timestamp": "-9999-01-01 00:00:00", "timestamp_ntz": "-9999-01-01 00:00:00"}
+
+
+def _absent(kind: DataType) -> str:
+    """SQL for the default of a missing column."""
+    value = f"-{'9' * (kind.precision - kind.scale)}.{'9' * kind.scale}" if isinstance(kind, DecimalType) \
+        else ABSENT.get(kind.simpleString())
+    return f"CAST('{value}' AS {kind.simpleString()})" if value else "NULL"
+
+
+def _read_parquet(spark: SparkSession, path: str, schema: StructType, options: dict) -> DataFrame:
+    """The columns of ``schema`` as the files hold them; a file that lacks one fails the task."""
+    stored = {f.name: f.dataType for f in spark.read.options(**options).parquet(path).schema.fields}
+    fields = [StructField(f.name, stored.get(f.name, f.dataType), True,
+                          {"EXISTS_DEFAULT": _absent(stored.get(f.name, f.dataType))}) for f in schema.fields]
+    rows = spark.read.options(**options).schema(StructType(fields)).parquet(path)
+    checked = []
+    for field in fields:
+        message = F.concat(F.lit(f"input files lack required columns: {field.name} in "), "_metadata.file_path")
+        checked.append(F.when(F.col(f"`{field.name}`") == F.expr(_absent(field.dataType)), F.raise_error(message))
+                       .otherwise(F.col(f"`{field.name}`")).alias(field.name))
+    return rows.select(*checked)
+
+
+def _refuse(bad: list[Row]) -> None:
+    """Raise LoadError for files with missing columns, naming some of them."""
     if bad:
         detail = "; ".join(f"{r.path}: {', '.join(r.missing)}" for r in bad[:NAMED_FILES])
         if len(bad) > NAMED_FILES:
             detail += "; and more"
         raise LoadError(f"input files lack required columns: {detail}")
-    if fmt != "csv":
-        return {}
-    groups = per_file.groupBy("columns").agg(F.collect_list("path").alias("paths")).collect()
-    return {tuple(g.columns): list(g.paths) for g in groups}
+
+
+def _check_keys(spark: SparkSession, path: str, required: list[str]) -> None:
+    """Every required column must be a key of some record of each JSON file."""
+    keys = F.filter(F.json_object_keys("value"), lambda key: key.isin(required))
+    found = (spark.read.text(path).select(F.input_file_name().alias("path"), F.explode_outer(keys).alias("key"))
+             .groupBy("path").agg(F.collect_set("key").alias("keys")))
+    missing = F.array_except(F.array(*map(F.lit, required)), F.coalesce("keys", F.array()))
+    _refuse(found.select("path", missing.alias("missing")).where(F.size("missing") > 0).limit(NAMED_FILES + 1).collect())
+
+
+def _headers(spark: SparkSession, path: str, required: list[str]) -> dict[tuple, list[str]]:
+    """The distinct headers of CSV files, each with its files if there are several headers."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
+    first = (lines.select("_metadata.file_path", F.monotonically_increasing_id().alias("line"), "value")
+             .groupBy("file_path").agg(F.min_by("value", "line").alias("header")))
+    headers = first.groupBy("header").agg(F.min("file_path").alias("path")).collect()
+    columns = {r.header: tuple(next(csv.reader([r.header.removeprefix("\ufeff")]), [])) for r in headers}
+    _refuse([Row(path=r.path, missing=gone) for r in headers
+             if (gone := [c for c in required if c not in columns[r.header]])])
+    if len(headers) == 1:
+        return {columns[headers[0].header]: [path]}
+    groups = first.groupBy("header").agg(F.collect_list("file_path").alias("paths")).collect()
+    return {columns[g.header]: g.paths for g in groups}
 
 
 def _checked_cast(name: str, target) -> Column:
@@ -136,22 +126,20 @@ def _text_schema(columns: list[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in [*columns, UNREADABLE]])
 
 
-def _read_raw(spark: SparkSession, path: str, fmt: str, required: list[str],
-              headers: dict[tuple, list[str]], options: dict) -> DataFrame:
+def _read_raw(spark: SparkSession, path: str, fmt: str, schema: StructType, options: dict) -> DataFrame:
+    required = schema.fieldNames()
     if fmt == "parquet":
-        return spark.read.options(**options).parquet(path)
+        return _read_parquet(spark, path, schema, options)
     options = {"columnNameOfCorruptRecord": UNREADABLE, **options}
     if fmt == "json":
+        _check_keys(spark, path, required)
         return _readable(spark.read.options(**options).schema(_text_schema(required)).json(path), required)
     # CSV: each group of files is read by its own header, so files may order
     # their columns differently or carry extra ones.
-    parts = []
-    for header, paths in headers.items():
+    out = spark.createDataFrame([], StructType([StructField(c, StringType()) for c in required]))
+    for header, paths in _headers(spark, path, required).items():
         reader = spark.read.options(**{**CSV_OPTIONS, **options}).schema(_text_schema(list(header)))
-        parts.append(_readable(reader.csv(paths), required))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+        out = out.unionByName(_readable(reader.csv(paths), required))
     return out
 
 
@@ -165,9 +153,7 @@ def load_typed(spark: SparkSession, path: str, fmt: str, schema: StructType,
     """
     if fmt not in FORMATS:
         raise ValueError(f"fmt must be one of {FORMATS}")
-    required = [f.name for f in schema.fields]
-    headers = check_file_columns(spark, path, fmt, required)
-    raw = _read_raw(spark, path, fmt, required, headers, options)
+    raw = _read_raw(spark, path, fmt, schema, options)
     typed = raw.select(*[_checked_cast(f.name, f.dataType) for f in schema.fields])
     existed = storage.exists(spark, output_path)
     try:

@@ -54,6 +54,27 @@ def test_parquet_round_trip_keeps_rows_and_types(spark, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, loans.collect()))
 
 
+def test_parquet_file_without_a_column_fails(spark, scratch):
+    _, _, loans, repayments = frames(spark)
+    for name, rows, column in (("loans", loans, "due_on"), ("repayments", repayments, "amount")):
+        rows.write.parquet(f"{scratch}/{name}")
+        rows.drop(column).write.mode("append").parquet(f"{scratch}/{name}")
+        with pytest.raises(loaders.LoadError, match=f"lack required columns: {column} in"):
+            getattr(loaders, f"{name}_load")(spark, f"{scratch}/{name}", "parquet", f"{scratch}/out")
+        assert not os.path.exists(f"{scratch}/out")
+
+
+def test_files_in_a_store_that_only_spark_opens(spark, scratch):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.loads.link./in", f"file://{scratch}")
+    _, holdings, _, _ = frames(spark)
+    holdings.write.parquet(f"{scratch}/parquet")
+    holdings.write.json(f"{scratch}/json", ignoreNullFields=False)
+    holdings.write.csv(f"{scratch}/csv", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    for fmt in loaders.FORMATS:
+        got = loaders.catalog_load(spark, f"viewfs://loads/in/{fmt}", fmt, f"{scratch}/{fmt}-out")
+        assert sorted(map(str, got.collect())) == sorted(map(str, holdings.collect()))
+
+
 def test_missing_column_fails_and_writes_nothing(spark, scratch):
     src = f"{scratch}/holdings_csv"
     _write_text(src, "a.csv", "item_id,title,item_type\n10,X,book\n")
