@@ -107,6 +107,14 @@ def member_balances(members: DataFrame, loans: DataFrame, repayments: DataFrame,
     return member_balances_of(members, loan_balances(loans, repayments, as_of, daily_rate))
 
 
+def fines_owed(members: DataFrame, loans: DataFrame, repayments: DataFrame, as_of, daily_rate) -> DataFrame:
+    """Loans whose fine is not repaid in full, with the member's name as stored."""
+    owed = loan_ledger(loans, repayments, as_of, daily_rate).where((F.col("fined") > 0) & (F.col("fined") > F.col("repaid")))
+    return (owed.join(members.select("member_id", "member_name"), "member_id", "left")
+            .select("loan_id", "member_id", "member_name", "fined", "repaid",
+                    (F.col("fined") - F.col("repaid")).cast(MONEY_SUM).alias("owed")))
+
+
 def credits_due(members: DataFrame, loans: DataFrame, repayments: DataFrame,
                 as_of, daily_rate) -> DataFrame:
     """Loans whose counted repayments exceed their fine, with the credit owed back."""
@@ -277,6 +285,12 @@ def fines_written_off(members: DataFrame, loans: DataFrame, repayments: DataFram
 
 
 # SQL statements of the same reports, run after ``CANONICAL_SQL``.
+FINES_OWED_SQL = """
+SELECT l.loan_id, l.member_id, m.member_name, l.fined, l.repaid, CAST(l.fined - l.repaid AS DECIMAL(28,2)) AS owed
+FROM ledger l LEFT JOIN members m ON m.member_id = l.member_id
+WHERE l.fined > 0 AND l.fined > l.repaid
+"""
+
 LOAN_BALANCES_SQL = """
 SELECT loan_id, member_id, fined, repaid, outstanding, credit,
        CASE WHEN repaid > fined THEN 'overpaid' WHEN repaid = fined THEN 'paid'

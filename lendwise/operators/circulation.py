@@ -8,7 +8,7 @@ rows however many loans there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions.dates import date_lit, fine_amount
@@ -277,28 +277,52 @@ def repeat_late_borrowers(members: DataFrame, loans: DataFrame, as_of, n: int) -
             .select("member_id", "member_name", "late_returns", "total_late_days"))
 
 
+#: Summary of some consecutive loans: how many, the run of late ones at their beginning and at
+#: their end, and the first of the longest runs.  Two neighbouring summaries make one.
+_RUN = "struct<length: bigint, loan_id: bigint>"
+_RUNS = f"struct<loans: bigint, head: {_RUN}, tail: {_RUN}, longest: {_RUN}>"
+
+
+def _joined_runs(a: Column, b: Column) -> Column:
+    """The summary of the loans of ``a`` followed by those of ``b``."""
+    def run(x: Column, y: Column) -> Column:
+        return F.struct((x["length"] + y["length"]).alias("length"),
+                        F.when(x["length"] > 0, x["loan_id"]).otherwise(y["loan_id"]).alias("loan_id"))
+    across = run(a["tail"], b["head"])
+    longest = F.when((a["longest"]["length"] >= across["length"])
+                     & (a["longest"]["length"] >= b["longest"]["length"]), a["longest"]) \
+        .when(across["length"] >= b["longest"]["length"], across).otherwise(b["longest"])
+    return F.struct(
+        (a["loans"] + b["loans"]).alias("loans"),
+        F.when(a["head"]["length"] == a["loans"], run(a["head"], b["head"])).otherwise(a["head"]).alias("head"),
+        F.when(b["tail"]["length"] == b["loans"], run(a["tail"], b["tail"])).otherwise(b["tail"]).alias("tail"),
+        longest.alias("longest")).cast(_RUNS)
+
+
+def _summed_runs(order: str, runs: Column) -> Column:
+    """One summary of the group's rows in ascending ``order``."""
+    none = F.struct(F.lit(0), F.lit(None))
+    return F.aggregate(F.array_sort(F.collect_list(F.struct(F.col(order), runs.alias("runs")))),
+                       F.struct(F.lit(0), none, none, none).cast(_RUNS), lambda done, x: _joined_runs(done, x["runs"]))
+
+
 def late_return_streaks(loans: DataFrame, as_of) -> DataFrame:
     """Each member's longest run of consecutive late returns, and where it starts.
 
-    Returned loans are numbered per member, and late ones numbered again
-    among themselves; within a run of consecutive late loans the difference
-    of the two numbers is constant, so runs are plain groups.
+    The runs of each member's loans of one day are summed up first, and then those of its
+    days, so even a member with a third of all loans gathers only a day's loans or one
+    summary per day.
     """
     d = date_lit(as_of)
-    returned = canonical_loans(loans).where(F.col("returned_on") <= d).select(
-        "member_id", "loan_id", "loaned_on",
-        (F.col("due_on").isNotNull() & (F.col("returned_on") > F.col("due_on"))).alias("late"))
-    numbered = ordinal_within(returned, "member_id", "loaned_on", "loan_id", "seq_all")
-    late = numbered.where("late")
-    late = ordinal_within(late, "member_id", "loaned_on", "loan_id", "seq_late")
-    runs = (late.groupBy("member_id", (F.col("seq_all") - F.col("seq_late")).alias("run"))
-            .agg(F.count(F.lit(1)).alias("length"),
-                 F.min(F.struct("seq_all", "loan_id")).alias("first")))
-    best = runs.groupBy("member_id").agg(F.max(F.struct(
-        F.col("length"), (-F.col("first.seq_all")).alias("neg_start"),
-        F.col("first.loan_id").alias("loan_id"))).alias("b"))
-    return best.select("member_id", F.col("b.length").cast("bigint").alias("longest_streak"),
-                       F.col("b.loan_id").alias("streak_start_loan_id"))
+    late = F.coalesce(F.col("returned_on") > F.col("due_on"), F.lit(False)).cast("bigint")
+    one = F.struct(late, F.col("loan_id"))
+    days = (canonical_loans(loans).where(F.col("returned_on") <= d)
+            .groupBy("member_id", "loaned_on")
+            .agg(_summed_runs("loan_id", F.struct(F.lit(1), one, one, one).cast(_RUNS)).alias("runs")))
+    return (days.groupBy("member_id").agg(_summed_runs("loaned_on", F.col("runs"))["longest"].alias("longest"))
+            .where("longest.length > 0")
+            .select("member_id", F.col("longest.length").alias("longest_streak"),
+                    F.col("longest.loan_id").alias("streak_start_loan_id")))
 
 
 def member_loan_history(members: DataFrame, holdings: DataFrame, loans: DataFrame,

@@ -16,14 +16,14 @@ def title_shortages(holdings: DataFrame, loans: DataFrame, first_day, last_day)
     Returns title (normalized), copies, days_short and loans made in the range.
     A loan matters on the two days on which its copy leaves and comes back, so
     the work does not grow with the length of the range.  A copy with
-    overlapping loans is out once.  Windows hold one row per day of one copy or title.
+    overlapping loans is out once, and a loan without loaned_on never took place.  Windows hold one row per day of one copy or title.
     """
     first, after = date_lit(first_day), F.date_add(date_lit(last_day), 1)
     begin = F.greatest(F.col("loaned_on"), first)
     end = F.least(F.coalesce(F.col("returned_on"), after), after)
     away = F.when(begin < end, 1).otherwise(0)
     made = F.when((F.col("loaned_on") >= first) & (F.col("loaned_on") < after), 1).otherwise(0)
-    moves = (canonical_loans(loans).where((away > 0) | (made > 0))
+    moves = (canonical_loans(loans).where(F.col("loaned_on").isNotNull() & ((away > 0) | (made > 0)))
              .select("item_id", F.explode(F.array(
                  F.struct(begin.alias("day"), away.alias("change"), made.alias("loans")),
                  F.struct(end.alias("day"), (-away).alias("change"), F.lit(0).alias("loans")))).alias("move"))

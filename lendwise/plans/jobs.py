@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwise.operators import (balances, circulation, estimates, identity, integrity, membership,
-                                privacy, reports, shortages, statements, status)
+                                privacy, recommendations, reports, shortages, statements, status)
 from lendwise.operators import changes as changes_ops
 from lendwise.operators import clean as clean_ops
 from lendwise.session import ensure_checkpoint_dir, new_work_dir
-from lendwise.sources import ingest, loaders, storage
-from lendwise.plans import closing
+from lendwise.sources import ingest, loaders, publish, storage
+from lendwise.plans import closing, refresh
 from lendwise.plans import params as P
 from lendwise.sources.tables import read_table, table_path
 
@@ -363,3 +363,25 @@ def loan_history_anonymize(spark, tables_dir, as_of=P.AS_OF, days=P.ANONYMOUS_AF
     root = output_root or new_work_dir(spark, "anonymous-loans")
     return _write_version_and_read(
         privacy.loan_history_anonymize(loans, repayments, as_of, days, daily_rate), root)
+
+
+def fines_owed_publish(spark, tables_dir, url, table="fines_owed", as_of=P.AS_OF, daily_rate=P.DAILY_RATE,
+                       properties=None):
+    """Replace the list of fines owed in the database at ``url``; return it as stored there."""
+    members, loans, repayments = _t(spark, tables_dir, "members", "loans", "repayments")
+    ensure_checkpoint_dir(spark)
+    owed = balances.fines_owed(members, loans, repayments, as_of, daily_rate)
+    return publish.publish(owed, url, table, "loan_id", properties=properties)
+
+
+def member_title_recommendations(spark, tables_dir, as_of=P.LEARN_UNTIL, k=P.TOP_K):
+    holdings, loans = _t(spark, tables_dir, "holdings", "loans")
+    return recommendations.member_title_recommendations(holdings, loans, as_of, k)
+
+
+def library_database_refresh(spark, tables_dir, as_of=P.AS_OF, daily_rate=P.DAILY_RATE, output_root=None):
+    """Write the library's tables as one new version; return every member's account from it."""
+    root = output_root or new_work_dir(spark, "library")
+    names = ("members", "holdings", "loans", "repayments", "member_changes", "checkouts", "loan_returns")
+    refresh.refresh_library(spark, dict(zip(names, _t(spark, tables_dir, *names))), root, as_of, daily_rate)
+    return refresh.member_accounts(refresh.current_tables(spark, root), as_of, daily_rate)

@@ -33,3 +33,5 @@ RECORD_INSTANT = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
 REGISTER_INSTANT = dt.datetime(2025, 2, 15, tzinfo=dt.timezone.utc)
 #: Days after its return from which a settled loan no longer names its member.
 ANONYMOUS_AFTER_DAYS = 365
+#: Recommendations and risks are learned from what was known on this day.
+LEARN_UNTIL = dt.date(2023, 12, 31)

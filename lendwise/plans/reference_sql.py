@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from lendwise.operators import (balances, changes, circulation, clean, estimates, integrity,
                                 membership, privacy, reports, shortages, statements, status)
-from lendwise.plans import closing
+from lendwise.plans import closing, refresh
 from lendwise.plans import params as P
 from lendwise.streaming import repayments as repayment_streams
 
@@ -83,6 +83,11 @@ def reference_sql() -> dict[str, str]:
         "repayment_monitor_stream": _plain(repayment_streams.REPAYMENT_MONITOR_SQL),
         "repayment_stream_ingest": _plain(repayment_streams.REPAYMENT_STREAM_INGEST_SQL),
         "live_total_repaid_stream": _plain(repayment_streams.LIVE_TOTAL_REPAID_SQL),
+        "fines_owed_publish": _with_prefix(balances.FINES_OWED_SQL),
+        "library_database_refresh": _plain(
+            refresh.LIBRARY_DATABASE_REFRESH_SQL, as_of=P.AS_OF.isoformat(), rate=str(P.DAILY_RATE),
+            register=_plain(changes.MEMBERS_APPLY_CHANGES_SQL, change_filter=""),
+            applied=_plain(changes.LOANS_APPLY_TRANSACTIONS_SQL, distinct="DISTINCT")),
         "member_changes_stream_apply": _plain(changes.MEMBERS_APPLY_CHANGES_SQL, change_filter=""),
         "circulation_stream_apply": _plain(changes.LOANS_APPLY_TRANSACTIONS_SQL, distinct=""),
         "outstanding_by_item_type": _with_prefix(balances.OUTSTANDING_BY_ITEM_TYPE_SQL),

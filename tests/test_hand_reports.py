@@ -40,6 +40,8 @@ def test_retention_counts_loans_since_enrollment(spark):
     ("2024-03-03", "2024-03-05", [])])
 def test_days_without_a_copy(spark, first, last, want):
     _, holdings, loans, _ = frames(spark)
+    # A loan without a date, made up for the test, keeps no copy out.
+    loans = loans.union(spark.createDataFrame([(500, 1, 11, None, None, None)], loans.schema))
     assert _rows(shortages.title_shortages(holdings, loans, first, last)) == want
 
 

@@ -4,6 +4,8 @@
 nulls, repeated rows and repeated keys.
 """
 
+import uuid
+
 import pytest
 
 from lendwise.plans import jobs, streams
@@ -18,4 +20,6 @@ SQL = reference_sql()
 def test_job_matches_sql(spark, data_root, name, dataset):
     tables_dir = f"{data_root}/{dataset}"
     job = getattr(jobs, name, None) or getattr(streams, name)
-    assert_same(job(spark, tables_dir), tables_dir, SQL[name])
+    # The database to publish to lives inside this process.
+    more = {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"} if name == "fines_owed_publish" else {}
+    assert_same(job(spark, tables_dir, **more), tables_dir, SQL[name])

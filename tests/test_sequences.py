@@ -10,6 +10,8 @@ from decimal import Decimal
 
 from pyspark.sql.types import DateType, DecimalType, LongType, StructField, StructType
 
+from lendwise import schemas
+from lendwise.operators.circulation import late_return_streaks
 from lendwise.operators.sequences import ordinal_within, running_level, running_sum_within
 
 SCHEMA = StructType([
@@ -71,3 +73,23 @@ def test_running_level_matches_brute_force(spark):
             level += r[3]
             want[(g, r[1])] = level
     assert got == want
+
+
+def test_longest_late_runs_match_brute_force(spark):
+    # Made-up loans: many on one day, returned late, in time or not at all.
+    rng, rows = random.Random(5), []
+    for loan_id in range(1500):
+        due = dt.date(2024, 1, 10)
+        back = rng.choice([due, due + dt.timedelta(1), due + dt.timedelta(2), due + dt.timedelta(3), None])
+        rows.append((loan_id, rng.randrange(40) if loan_id % 3 else 0, 1, dt.date(2024, 1, rng.randrange(1, 5)),
+                     rng.choice([due, due, due, None]), back))
+    want = {}
+    for member in {r[1] for r in rows}:
+        run, best = [], []
+        for loan_id, _, _, _, due, back in sorted((r for r in rows if r[1] == member and r[5]), key=lambda r: (r[3], r[0])):
+            run = [*run, loan_id] if due and back > due else []
+            best = run if len(run) > len(best) else best
+        if best:
+            want[member] = (len(best), best[0])
+    got = late_return_streaks(spark.createDataFrame(rows, schemas.LOANS).repartition(5), dt.date(2024, 12, 31)).collect()
+    assert {r.member_id: (r.longest_streak, r.streak_start_loan_id) for r in got} == want
