@@ -1,9 +1,9 @@
 """Token ids in Arrow files of equal-length sequences.
 
 The corpus becomes one stream of ids in ascending doc_id order.  Each part file
-is an Arrow file whose rows are fixed-size lists: ``ids`` and a ``mask`` that is
-1 for an id and 0 for the padding of the last row.  All rows are equally long
-and uncompressed, so a memory-mapped file gives any sequence without copying.
+is an Arrow file whose rows are fixed-size lists: ``ids``, of 16 bits if the vocabulary
+allows it, and a ``mask`` of one bit that is false for the padding of the last row.  All rows
+are equally long and uncompressed, so a memory-mapped file gives any sequence without copying.
 A second Arrow file beside it says where each document begins.
 
 A null text counts as empty: its document holds only the end id.  Rows repeated
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.llm.blocks import file_system
-from lendwise.llm.tokenization import encoded
+from lendwise.llm.tokenization import encoded, id_type
 from lendwise.llm.work import written
 from lendwise.session import new_work_dir
 
@@ -34,18 +34,18 @@ MANIFEST = "first_id long, path string, n_docs long, n_tokens long"
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
-def sequence_schema(length: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def sequence_schema(length: int, kind: type = np.uint32) -> pa.Schema:
+    return pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
-def _rows(ids: np.ndarray, length: int) -> pa.RecordBatch:
+def _rows(ids: np.ndarray, length: int, kind: type) -> pa.RecordBatch:
     """Sequences of ``length`` ids, the last one padded."""
-    padded = np.zeros(-(-ids.size // length) * length, np.uint32)
+    padded = np.zeros(-(-ids.size // length) * length, kind)
     padded[:ids.size] = ids
-    mask = (np.arange(padded.size) < ids.size).astype(np.uint8)
+    mask = np.arange(padded.size) < ids.size
     return pa.RecordBatch.from_arrays(
         [pa.FixedSizeListArray.from_arrays(pa.array(padded), length),
-         pa.FixedSizeListArray.from_arrays(pa.array(mask), length)], schema=sequence_schema(length))
+         pa.FixedSizeListArray.from_arrays(pa.array(mask), length)], schema=sequence_schema(length, kind))
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, length: int = 2048,
@@ -56,6 +56,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, length:
     the files of the attempts that counted.
     """
     root = root or new_work_dir(docs.sparkSession, "token-files")
+    kind = id_type(tokenizer_json)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
@@ -78,12 +79,12 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, length:
                 if count >= ROWS * length:
                     ids = np.concatenate(held)
                     whole = ids.size // length * length
-                    sink.write_batch(_rows(ids[:whole], length))
+                    sink.write_batch(_rows(ids[:whole], length, kind))
                     held, count = [ids[whole:]], ids.size - whole
         if sink is None:
             return
         if count:
-            sink.write_batch(_rows(np.concatenate(held), length))
+            sink.write_batch(_rows(np.concatenate(held), length, kind))
         sink.close()
         out.close()
         with (system.open_output_stream(f"{path}.documents.arrow") as out,
@@ -113,8 +114,10 @@ def open_sequences(path: str) -> tuple[pa.ipc.RecordBatchFileReader, pa.Table]:
             pa.ipc.open_file(source(f"{name}.documents.arrow")).read_all())
 
 
-def _flat(column: pa.FixedSizeListArray) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=True)
+def _ids(rows: pa.RecordBatch) -> np.ndarray:
+    """The ids of a batch without its padding, as a view of the file."""
+    held = rows["mask"].flatten().true_count
+    return rows["ids"].flatten().to_numpy(zero_copy_only=True)[:held]
 
 
 def stored_documents(path: str) -> Iterator[tuple[int | None, int, np.ndarray]]:
@@ -126,8 +129,7 @@ def stored_documents(path: str) -> Iterator[tuple[int | None, int, np.ndarray]]:
         while count:
             while start >= begin + ids.size:
                 begin += ids.size
-                rows = sequences.get_batch(batch)
-                ids = _flat(rows["ids"])[:int(np.count_nonzero(_flat(rows["mask"])))]
+                ids = _ids(sequences.get_batch(batch))
                 batch += 1
             parts.append(ids[start - begin:start - begin + count])
             start += parts[-1].size

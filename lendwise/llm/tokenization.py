@@ -1,9 +1,9 @@
 """Encoding texts with a public tokenizer file, each distinct word once.
 
-Words separated by a single space are encoded apart: tokenizers that split the
-text before merging never merge across such a space, except that the space may
-lead the word after it.  So a text's ids are those of its words in a row, and a
-corpus has far fewer distinct words than words.
+Tokenizers that split a text before merging never merge across a single space or line break
+between two words, nor from a letter to the punctuation after it.  So a text's ids
+are those of such pieces in a row, and a corpus has far fewer distinct pieces than words.
+Many texts are looked up together, which costs one dictionary access per piece.
 """
 
 from __future__ import annotations
@@ -15,13 +15,17 @@ from itertools import chain
 
 import numpy as np
 
-#: A space that is not alone between two other characters.
-_UNEVEN = re.compile(r"\s | \s|\A | \Z")
+#: Stands before a piece that follows the one before it without a space.
+_CLOSE = "\0"
+
+#: Punctuation at a word's end; the letters are some that every version of Unicode has.
+_ENDING = re.compile(r"""(?<=[a-zA-ZÀ-ÖØ-öø-ɏЀ-ҁ一-鿿])[!-/:-@\[-`{-~]+(?=[ \n]|\Z)""")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_DOUBLED = ("  ", " \n", "\n ", "\n\n")
 
-#: Characters of text encoded at a time, and words remembered; both only bound memory.
+#: Characters of texts encoded at a time, and pieces remembered; both only bound memory.
 PIECE_CHARS = 1_000_000
-REMEMBERED_WORDS = 600_000
+REMEMBERED_PIECES = 600_000
 
 
 class _Column:
@@ -39,60 +43,116 @@ class _Column:
         self.used += more.size
 
 
+class _Numbers(dict):
+    """Numbers pieces in the order in which they are first asked for."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        self.new.append(piece)
+        number = self[piece] = len(self)
+        return number
+
+
+def pieces(text: str, added: tuple[str, ...] = ()) -> Iterator[list[str]]:
+    """The text's pieces, in lists of about PIECE_CHARS characters.
+
+    Punctuation stays with its word where the text holds a token from ``added``, such as
+    the name of a special one, which is found before the text is split.
+    """
+    plain = text.replace("\n", " ")
+    if (len(text) <= PIECE_CHARS and plain.isprintable() and plain[:1] != " " != plain[-1:]
+            and not any(pair in text for pair in _DOUBLED) and not any(token in text for token in added)):
+        yield (_CLOSE + _ENDING.sub(r" \0\g<0>", text).replace("\n", " \n")).split(" ")
+        return
+    begin = 0
+    while begin < len(text):
+        cut = _SINGLE_SPACE.search(text, begin + PIECE_CHARS)
+        end = cut.start() if cut else len(text)
+        words = _SINGLE_SPACE.split(text[begin:end])
+        # A word that itself begins with the mark gets its space written out.
+        marked = [f"{_CLOSE} {w}" if w.startswith(_CLOSE) else w for w in words]
+        if begin == 0:
+            marked[0] = _CLOSE + words[0]
+        yield marked
+        begin = end + 1
+
+
 class WordEncoder:
-    """Encodes texts to ids; special tokens written out in a text stay ordinary text."""
+    """Encodes texts to the ids that the tokenizer gives them by itself."""
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        self._added = tuple(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
         self._forget()
 
     def _forget(self) -> None:
-        self._codes: dict = {}
+        self._numbers = _Numbers()
         self._starts, self._lengths, self._ids = _Column(np.int64), _Column(np.int64), _Column(np.uint32)
 
-    def _learn(self, words: list) -> None:
-        """Encode new words: a plain string follows a space, a 1-tuple begins its text."""
-        found = self._tokenizer.encode_batch_fast(
-            [w[0] if isinstance(w, tuple) else " " + w for w in words], add_special_tokens=False)
-        ids = [e.ids for e in found]
+    def _learn(self) -> None:
+        """Encode the pieces that were asked for the first time."""
+        new, self._numbers.new = self._numbers.new, []
+        ids = [e.ids for e in self._tokenizer.encode_batch_fast(
+            [p[1:] if p[:1] == _CLOSE else p if p[:1] == "\n" else " " + p for p in new], add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        for code, word in enumerate(words, len(self._codes)):
-            self._codes[word] = code
         self._starts.add(self._ids.used + np.cumsum(lengths) - lengths)
         self._lengths.add(lengths)
         self._ids.add(np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())))
 
-    def _pieces(self, text: str) -> Iterator[list]:
-        """The text's words, in lists of about PIECE_CHARS characters."""
-        begin = 0
-        while begin < len(text):
-            end = len(text)
-            if end - begin > PIECE_CHARS and (cut := _SINGLE_SPACE.search(text, begin + PIECE_CHARS)):
-                end = cut.start()
-            piece = text[begin:end]
-            words = _SINGLE_SPACE.split(piece) if _UNEVEN.search(piece) else piece.split(" ")
-            if begin == 0:
-                words[0] = (words[0],)
-            yield words
-            begin = end + 1
+    def _looked_up(self, group: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and where those of each piece end."""
+        if len(self._numbers) > REMEMBERED_PIECES:
+            self._forget()
+        numbers = np.fromiter(map(self._numbers.__getitem__, group), np.int64, len(group))
+        if self._numbers.new:
+            self._learn()
+        lengths = self._lengths.values[numbers]
+        ends = np.cumsum(lengths)
+        places = np.repeat(self._starts.values[numbers] - ends + lengths, lengths)
+        places += np.arange(places.size)
+        return self._ids.values[places], ends
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text as unsigned 32-bit integers."""
+        group: list[str] = []
+        counts: list[int] = []
+        chars = 0
+
+        def flushed() -> Iterator[np.ndarray]:
+            if counts:
+                ids, ends = self._looked_up(group)
+                last = np.cumsum(counts)
+                cuts = np.where(last > 0, ends[np.maximum(last, 1) - 1], 0) if ends.size else np.zeros(last.size, int)
+                yield from np.split(ids, cuts[:-1])
+        for text in texts:
+            if len(text) > PIECE_CHARS:
+                yield from flushed()
+                group, counts, chars = [], [], 0
+                yield np.concatenate([self._looked_up(part)[0] for part in pieces(text, self._added)])
+                continue
+            before = len(group)
+            for part in pieces(text, self._added) if text else ():
+                group += part
+            counts.append(len(group) - before)
+            chars += len(text)
+            if chars >= PIECE_CHARS:
+                yield from flushed()
+                group, counts, chars = [], [], 0
+        yield from flushed()
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text`` as unsigned 32-bit integers."""
-        parts = []
-        for words in self._pieces(text):
-            if len(self._codes) > REMEMBERED_WORDS:
-                self._forget()
-            if new := [w for w in dict.fromkeys(words) if w not in self._codes]:
-                self._learn(new)
-            codes = np.fromiter(map(self._codes.__getitem__, words), np.int64, len(words))
-            lengths = self._lengths.values[codes]
-            ends = np.cumsum(lengths)
-            parts.append(self._ids.values[np.repeat(self._starts.values[codes] - ends + lengths, lengths)
-                                   + np.arange(ends[-1])])
-        return np.concatenate(parts) if parts else np.zeros(0, np.uint32)
+        return next(self.encode_all([text]))
+
+
+def id_type(tokenizer_json: str) -> type:
+    """The smallest unsigned integer type that holds all ids of a tokenizer."""
+    from tokenizers import Tokenizer
+    return np.uint16 if Tokenizer.from_str(tokenizer_json).get_vocab_size() <= 1 << 16 else np.uint32
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -109,10 +169,9 @@ def encoder(tokenizer_json: str) -> WordEncoder:
 
 def encoded(texts: Iterable, tokenizer_json: str, end_id: int) -> Iterator[np.ndarray]:
     """Ids of each text with ``end_id`` after them; a null text has only that."""
-    words = encoder(tokenizer_json)
     end = np.array([end_id], np.uint32)
-    for text in texts:
-        yield np.concatenate([words.encode(text.as_py() or ""), end])
+    for ids in encoder(tokenizer_json).encode_all(text.as_py() or "" for text in texts):
+        yield np.concatenate([ids, end])
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:

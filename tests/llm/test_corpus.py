@@ -20,7 +20,8 @@ DOCS = "doc_id long, text string, lang string, source string, n_chars long, size
 
 #: Texts with uneven spacing, marks, contractions and a written-out special token.
 ODD = [None, "", " ", "a  b", "x   y\n\n z \t q ", "it's 's don't", "é ́x", "a b  c",
-       "<|endoftext|> a<|endoftext|>", "12 3,4 5", "\n\na b\n", "word " * 700]
+       "<|endoftext|> a<|endoftext|>", "12 3,4 5", "\n\na b\n", "word " * 700, "One, two.\nThree... (four) it's, x²! a', 'b", "a. \0, b\0c \0",
+       "Now. <|endoftext|>, <|startoftext|>.", "naïve, Ünder: 中文, ß; b\u0301. ok?!\nso"]
 
 
 def frame(spark, rows):
@@ -30,7 +31,6 @@ def frame(spark, rows):
 
 def plain_ids(name, text):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
