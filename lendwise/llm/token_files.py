@@ -70,7 +70,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, length:
                 if sink is None:
                     system.create_dir(folder, recursive=True)
                     sink = pa.ipc.new_file(out := system.open_output_stream(f"{path}.arrow"),
-                                           sequence_schema(length))
+                                           sequence_schema(length, kind))
                 doc_ids.append(doc_id)
                 starts.append(total)
                 total += ids.size

@@ -8,6 +8,7 @@ Many texts are looked up together, which costs one dictionary access per piece.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -19,7 +20,7 @@ import numpy as np
 _CLOSE = "\0"
 
 #: Punctuation at a word's end; the letters are some that every version of Unicode has.
-_ENDING = re.compile(r"""(?<=[a-zA-ZÀ-ÖØ-öø-ɏЀ-ҁ一-鿿])[!-/:-@\[-`{-~]+(?=[ \n]|\Z)""")
+_ENDING = re.compile(r"""[!-/:-@\[-`{-~](?<=[a-zA-ZÀ-ÖØ-öø-ɏЀ-ҁ一-鿿].)[!-/:-@\[-`{-~]*(?=[ \n]|\Z)""")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _DOUBLED = ("  ", " \n", "\n ", "\n\n")
 
@@ -88,17 +89,42 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._added = tuple(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
+        self._normalizer = self._tokenizer.normalizer
+        self._plain = Tokenizer.from_str(json.dumps({**json.loads(tokenizer_json), "normalizer": None}))
         self._forget()
 
     def _forget(self) -> None:
         self._numbers = _Numbers()
         self._starts, self._lengths, self._ids = _Column(np.int64), _Column(np.int64), _Column(np.uint32)
 
+    def _normalized(self, words: list[str]) -> list[str] | None:
+        """All words normalized at once, if each stays a word of its own and none names an added token."""
+        text = " ".join(words)
+        if text.count(" ") != len(words) - 1 or len(text.split()) != len(words):
+            return None
+        normal = self._normalizer.normalize_str(text)
+        found = normal.split(" ")
+        return None if len(found) != len(words) or any(token in normal for token in self._added) else found
+
+    def _encoded(self, new: list[str]) -> list[list[int]]:
+        """The ids of each piece.  Words that are alike once normalized are encoded once."""
+        texts = [p[1:] if p[:1] == _CLOSE else p if p[:1] == "\n" else " " + p for p in new]
+        words = [p for p, text in zip(new, texts) if len(text) > len(p)]
+        normal = self._normalized(words) if self._normalizer and words else None
+        if normal is None:
+            return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        rest = [text for p, text in zip(new, texts) if len(text) <= len(p)]
+        distinct = dict.fromkeys(normal)
+        ids = dict(zip(distinct, (e.ids for e in self._plain.encode_batch_fast(
+            [" " + word for word in distinct], add_special_tokens=False))))
+        others = iter([e.ids for e in self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)])
+        found = iter(normal)
+        return [ids[next(found)] if len(text) > len(p) else next(others) for p, text in zip(new, texts)]
+
     def _learn(self) -> None:
         """Encode the pieces that were asked for the first time."""
         new, self._numbers.new = self._numbers.new, []
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(
-            [p[1:] if p[:1] == _CLOSE else p if p[:1] == "\n" else " " + p for p in new], add_special_tokens=False)]
+        ids = self._encoded(new)
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         self._starts.add(self._ids.used + np.cumsum(lengths) - lengths)
         self._lengths.add(lengths)
