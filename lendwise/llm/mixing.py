@@ -78,7 +78,7 @@ def curriculum(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: flo
     """How much of each document the mix takes, and when.
 
     Every source starts with weight 1 and moves to its own weight, so training
-    begins with an even mix and ends with the favoured sources.  Returns doc_id,
+    begins with an even mix and ends with the favoured sources.  Returns doc_id, source,
     size, source_size, target, taken (words, repeats counted) and positions, an
     array with the training position and the words of each copy taken.
     """
@@ -108,7 +108,7 @@ def curriculum(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: flo
     return (placed.withColumn("positions", F.filter(F.array(*copies), lambda c: c["words"] > 0))
             .withColumn("taken", F.aggregate("positions", F.lit(0).cast("long"),
                                              lambda total, c: total + c["words"]))
-            .select("doc_id", "size", "source_size", "target", "taken", "positions"))
+            .select("doc_id", "source", "size", "source_size", "target", "taken", "positions"))
 
 
 def first_words(text: Column, count: Column) -> Column:
@@ -120,15 +120,21 @@ def first_words(text: Column, count: Column) -> Column:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: a row of ``docs`` for every copy taken, in training order.
 
-    A copy that is cut keeps its first words.  The columns are those of ``docs``.
+    A copy that is cut keeps its first words.  The columns are those of ``docs``.  Rows that
+    share a doc_id, or have none, each follow a plan of their own.
     """
-    plan = (curriculum(docs, **options).dropDuplicates(["doc_id"])
-            .select(F.col("doc_id").alias("_mixed_id"), "size", F.explode("positions").alias("copy"))
-            .select("_mixed_id", F.struct("size", "copy").alias("_mixed")))
-    text = F.when(F.col("_mixed.copy.words") < F.col("_mixed.size"),
-                  first_words(F.col("text"), F.col("_mixed.copy.words"))).otherwise(F.col("text"))
-    mixed = (docs.join(plan.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_mixed_id")))
-             .withColumn("text", text))
+    same = F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.col("doc_id").isNull(), "source", "size")
+    # Rows alike in id, source and size may take each other's plans, which are nearly always one.
+    plans = (curriculum(docs, **options).where("taken > 0")
+             .groupBy(same.alias("_mix_key")).agg(F.array_sort(F.collect_list("positions")).alias("_mix_plans")))
+    sized = docs.withColumns({"_mix_size": word_count(F.col("text"))})
+    key = F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.col("doc_id").isNull(), "source", "_mix_size")
+    nth = F.row_number().over(Window.partitionBy("_mix_key").orderBy("_mix_size"))
+    copy = F.col("_mix_copy")
+    text = F.when(copy["words"] < F.col("_mix_size"), first_words(F.col("text"), copy["words"])).otherwise(F.col("text"))
+    mixed = (sized.withColumn("_mix_key", key).join(plans.hint("merge"), "_mix_key")
+             .withColumn("_mix_plan", F.get("_mix_plans", nth - 1)).drop("_mix_plans")
+             .withColumn("_mix_copy", F.explode("_mix_plan")).withColumn("text", text))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.orderBy("_mixed.copy.position", "doc_id").select(*docs.columns)
+    return mixed.orderBy("_mix_copy.position", "doc_id").select(*docs.columns)

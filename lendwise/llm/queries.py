@@ -55,7 +55,8 @@ def duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document a mix weighted 5, 2, 1 by source takes, in training order."""
     mix = curriculum(read_table(spark, tables_dir, "documents"), weights=(5, 2, 1), share=1.5, max_repeats=2)
-    return mix.withColumn("position", F.get("positions", F.lit(0))["position"]).orderBy("position", "doc_id")
+    return (mix.drop("source").withColumn("position", F.get("positions", F.lit(0))["position"])
+            .orderBy("position", "doc_id"))
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
