@@ -28,6 +28,12 @@ _DOUBLED = ("  ", " \n", "\n ", "\n\n")
 PIECE_CHARS = 1_000_000
 REMEMBERED_PIECES = 600_000
 
+#: New words encoded as one text.
+ROW_WORDS = 1_000
+
+#: How byte-level tokenizers write a space in their vocabulary.
+SPACE_MARK = "\u0120"
+
 
 class _Column:
     """An array that grows by doubling."""
@@ -90,7 +96,13 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._added = tuple(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
         self._normalizer = self._tokenizer.normalizer
-        self._plain = Tokenizer.from_str(json.dumps({**json.loads(tokenizer_json), "normalizer": None}))
+        content = json.loads(tokenizer_json)
+        self._plain = Tokenizer.from_str(json.dumps({**content, "normalizer": None}))
+        ending = content["model"].get("end_of_word_suffix")
+        self._leading = not ending
+        self._edges = np.zeros(max(self._tokenizer.get_vocab().values()) + 1, bool)
+        self._edges[[i for piece, i in self._tokenizer.get_vocab().items()
+                     if (piece.endswith(ending) if ending else piece.startswith(SPACE_MARK))]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -106,29 +118,50 @@ class WordEncoder:
         found = normal.split(" ")
         return None if len(found) != len(words) or any(token in normal for token in self._added) else found
 
-    def _encoded(self, new: list[str]) -> list[list[int]]:
-        """The ids of each piece.  Words that are alike once normalized are encoded once."""
-        texts = [p[1:] if p[:1] == _CLOSE else p if p[:1] == "\n" else " " + p for p in new]
-        words = [p for p, text in zip(new, texts) if len(text) > len(p)]
-        normal = self._normalized(words) if self._normalizer and words else None
-        if normal is None:
-            return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        rest = [text for p, text in zip(new, texts) if len(text) <= len(p)]
-        distinct = dict.fromkeys(normal)
-        ids = dict(zip(distinct, (e.ids for e in self._plain.encode_batch_fast(
-            [" " + word for word in distinct], add_special_tokens=False))))
-        others = iter([e.ids for e in self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)])
-        found = iter(normal)
-        return [ids[next(found)] if len(text) > len(p) else next(others) for p, text in zip(new, texts)]
+    def _in_a_row(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of letters alone, encoded as one text, and how many each word has.
+
+        A word's first id names a piece with a space before it, or its last one a piece that
+        ends a word, whichever the tokenizer marks.
+        """
+        ids = np.array(self._plain.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        edges = np.flatnonzero(self._edges[ids])
+        if edges.size != len(words):
+            each = [e.ids for e in self._plain.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
+            return np.fromiter(chain.from_iterable(each), np.uint32), np.fromiter(map(len, each), np.int64, len(each))
+        return ids, np.diff(edges, append=ids.size) if self._leading else np.diff(edges, prepend=-1)
+
+    def _add(self, ids: np.ndarray, lengths: np.ndarray, order: np.ndarray) -> None:
+        """Remember the ids of encoded texts; ``order`` gives the text of each new piece."""
+        starts = self._ids.used + np.cumsum(lengths) - lengths
+        self._starts.add(starts[order])
+        self._lengths.add(lengths[order])
+        self._ids.add(ids)
 
     def _learn(self) -> None:
-        """Encode the pieces that were asked for the first time."""
+        """Encode the pieces that were asked for the first time; words alike once normalized only once."""
         new, self._numbers.new = self._numbers.new, []
-        ids = self._encoded(new)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        self._starts.add(self._ids.used + np.cumsum(lengths) - lengths)
-        self._lengths.add(lengths)
-        self._ids.add(np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())))
+        words = [i for i, piece in enumerate(new) if piece.isalpha()]
+        spelt = [new[i] for i in words]
+        if self._normalizer and spelt:
+            spelt = self._normalized(spelt)
+        if not spelt or not self._edges.any():
+            words, spelt = [], []
+        distinct = {word: i for i, word in enumerate(dict.fromkeys(spelt))}
+        names, ids, lengths = list(distinct), [], []
+        for begin in range(0, len(names), ROW_WORDS):
+            part = self._in_a_row(names[begin:begin + ROW_WORDS])
+            ids.append(part[0]), lengths.append(part[1])
+        order = np.full(len(new), -1, np.int64)
+        order[words] = np.fromiter(map(distinct.__getitem__, spelt), np.int64, len(spelt))
+        others = np.flatnonzero(order < 0)
+        order[others] = len(distinct) + np.arange(others.size)
+        rest = [e.ids for e in self._tokenizer.encode_batch_fast(
+            [p[1:] if p[:1] == _CLOSE else p if p[:1] == "\n" else " " + p for p in map(new.__getitem__, others)],
+            add_special_tokens=False)]
+        ids.append(np.fromiter(chain.from_iterable(rest), np.uint32))
+        lengths.append(np.fromiter(map(len, rest), np.int64, len(rest)))
+        self._add(np.concatenate(ids), np.concatenate(lengths), order)
 
     def _looked_up(self, group: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in a row, and where those of each piece end."""
