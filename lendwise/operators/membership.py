@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions.dates import date_lit
 from lendwise.operators.clean import canonical_loans
 
 
+def category_periods(memberships: DataFrame) -> DataFrame:
+    """member_id, category_id and the days it holds: from ``since`` until before ``until``.
+
+    A member's entry holds until its next one begins, the last one without end
+    (``until`` is null).  Of entries that begin on one day the highest membership_id counts.
+    """
+    entries = (memberships.groupBy("member_id", "starts_on")
+               .agg(F.max(F.struct("membership_id", "category_id")).alias("entry")))
+    following = F.lead("starts_on").over(Window.partitionBy("member_id").orderBy("starts_on"))
+    return entries.select("member_id", "entry.category_id", F.col("starts_on").alias("since"),
+                          following.alias("until"))
+
+
 def member_borrowing_limits(members: DataFrame, loans: DataFrame, memberships: DataFrame,
                             categories: DataFrame, as_of) -> DataFrame:
     """Members holding more distinct items on as_of than their category allows.

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.operators import (balances, circulation, estimates, identity, integrity, membership,
-                                privacy, recommendations, reports, shortages, statements, status)
+from lendwise.operators import (annual, balances, circulation, estimates, identity, integrity, membership,
+                                privacy, recommendations, register, reports, risk, settlement, shortages,
+                                statements, status)
 from lendwise.operators import changes as changes_ops
 from lendwise.operators import clean as clean_ops
 from lendwise.session import ensure_checkpoint_dir, new_work_dir
 from lendwise.sources import ingest, loaders, publish, storage
-from lendwise.plans import closing, refresh
+from lendwise.plans import closing, merging, refresh
 from lendwise.plans import params as P
 from lendwise.sources.tables import read_table, table_path
 
@@ -385,3 +386,28 @@ def library_database_refresh(spark, tables_dir, as_of=P.AS_OF, daily_rate=P.DAIL
     names = ("members", "holdings", "loans", "repayments", "member_changes", "checkouts", "loan_returns")
     refresh.refresh_library(spark, dict(zip(names, _t(spark, tables_dir, *names))), root, as_of, daily_rate)
     return refresh.member_accounts(refresh.current_tables(spark, root), as_of, daily_rate)
+
+
+def annual_lending_statistics(spark, tables_dir):
+    tables = _t(spark, tables_dir, "holdings", "loans", "repayments", "memberships", "categories")
+    return annual.annual_lending_statistics(*tables)
+
+
+def member_accounts_settle(spark, tables_dir, as_of=P.AS_OF):
+    tables = _t(spark, tables_dir, "loans", "repayments", "memberships", "categories")
+    return settlement.member_accounts_settle(*tables, as_of)
+
+
+def member_register_history(spark, tables_dir):
+    return register.member_register_history(*_t(spark, tables_dir, "members", "member_changes"))
+
+
+def late_return_risk(spark, tables_dir, as_of=P.LEARN_UNTIL):
+    (loans,) = _t(spark, tables_dir, "loans")
+    return risk.late_return_risk(loans, as_of)
+
+
+def member_records_merge(spark, tables_dir, output_root=None):
+    """Write register, loans and memberships with each person's records merged; return the accounts."""
+    root = output_root or new_work_dir(spark, "merged-members")
+    return merging.merge_member_records(*_t(spark, tables_dir, "members", "loans", "memberships"), root)

@@ -7,8 +7,9 @@ suite runs them on an independent SQL engine and compares results.
 
 from __future__ import annotations
 
-from lendwise.operators import (balances, changes, circulation, clean, estimates, integrity,
-                                membership, privacy, reports, shortages, statements, status)
+from lendwise.operators import (annual, balances, changes, circulation, clean, estimates, integrity,
+                                membership, privacy, register, reports, risk, settlement, shortages,
+                                statements, status)
 from lendwise.plans import closing, refresh
 from lendwise.plans import params as P
 from lendwise.streaming import repayments as repayment_streams
@@ -101,6 +102,10 @@ def reference_sql() -> dict[str, str]:
                                                days=P.ANONYMOUS_AFTER_DAYS),
         "approx_top_items": _with_prefix(estimates.APPROX_TOP_ITEMS_SQL,
                                          share=P.TOP_ITEM_SHARE),
+        "annual_lending_statistics": _with_prefix(annual.ANNUAL_LENDING_STATISTICS_SQL),
+        "member_accounts_settle": _with_prefix(settlement.MEMBER_ACCOUNTS_SETTLE_SQL),
+        "member_register_history": _plain(register.MEMBER_REGISTER_HISTORY_SQL),
+        "late_return_risk": _with_prefix(risk.LATE_RETURN_RISK_SQL, as_of=P.LEARN_UNTIL.isoformat()),
         "member_monthly_statement": _with_prefix(statements.MEMBER_MONTHLY_STATEMENT_SQL),
         "fines_snapshot_diff": _with_prefix(statements.FINES_SNAPSHOT_DIFF_SQL,
                                             date_a=P.DIFF_FROM.isoformat(),

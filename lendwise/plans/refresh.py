@@ -50,8 +50,7 @@ def checked_payments(repayments: DataFrame, stored_loans: DataFrame) -> DataFram
 
 def refresh_library(spark: SparkSession, tables: dict[str, DataFrame], root: str, as_of, daily_rate) -> str:
     """Write the next version from the extracted tables and feeds; returns its folder."""
-    numbers = [int(n[1:]) for n in storage.list_names(spark, root) if n.startswith("v") and n[1:].isdigit()]
-    version = f"{root.rstrip('/')}/v{max(numbers, default=0) + 1}"
+    version = storage.next_version(spark, root)
 
     def store(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{version}/{name}")

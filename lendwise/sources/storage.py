@@ -47,15 +47,19 @@ def remove_created(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def next_version(spark: SparkSession, root: str) -> str:
+    """Path of the version folder that follows the highest one under ``root``."""
+    versions = [int(n[1:]) for n in list_names(spark, root) if n.startswith("v") and n[1:].isdigit()]
+    return f"{root.rstrip('/')}/v{max(versions, default=0) + 1}"
+
+
 def write_new_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version folder ``root/v<N>`` and return its path.
 
     Versions are never modified after they are written; readers take the
     highest complete one (see :func:`latest_version`).
     """
-    spark = df.sparkSession
-    versions = [int(n[1:]) for n in list_names(spark, root) if n.startswith("v") and n[1:].isdigit()]
-    path = f"{root.rstrip('/')}/v{max(versions, default=0) + 1}"
+    path = next_version(df.sparkSession, root)
     df.write.mode("errorifexists").parquet(path)
     return path
 
