@@ -9,8 +9,9 @@ cells that meet both bounds, so each cell finds all partners of its home
 vectors by itself.
 
 Vectors that are null, zero, or hold null or non-finite components link with
-nothing, nor do vectors of different lengths.  Equal vectors are compared once.
-Rows repeated with one vec_id count as separate vectors.
+nothing, nor do vectors of different lengths or without a vec_id.  Equal vectors are
+compared once.  Rows that share a vec_id count as separate vectors, each with links of
+its own.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -95,7 +96,7 @@ def _compare(threshold: float):
         asks = np.flatnonzero(table["asks"].to_numpy())
         answers = np.flatnonzero(~table["asks"].to_numpy())
         reps, copies = table["rep"].to_numpy(), table["copies"].to_numpy()
-        # Rows are numbered by rep, so that the smallest row of a set has its smallest rep.
+        # Rows are numbered by rep, so that the smallest row of a set names it.
         ids, number = np.unique(reps, return_inverse=True)
         parent = np.arange(ids.size)
         count = np.zeros(ids.size, np.int64)
@@ -136,13 +137,15 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
                           .alias("vector"))
     rows = rows.withColumn("key", F.when(F.col("vector").isNotNull(), F.struct(
         F.xxhash64("vector").alias("a"), F.xxhash64(F.lit(1), "vector").alias("b"))))
+    # A distinct vector goes by a number of its own, rep, because several may share a vec_id.
     distinct = written(rows.where("vector IS NOT NULL").groupBy("key")
-                       .agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"),
-                            F.first("vector").alias("vector")), "distinct-vectors")
+                       .agg(F.min("vec_id").alias("smallest"), F.count(F.lit(1)).alias("copies"),
+                            F.first("vector").alias("vector"))
+                       .withColumn("rep", F.monotonically_increasing_id()), "distinct-vectors")
     placed, first_cell = None, 0
     for width, count in sorted(distinct.groupBy(F.size("vector")).count().collect()):
         same = distinct.where(F.size("vector") == width)
-        picked = (same.orderBy(F.xxhash64("rep"), "rep")
+        picked = (same.orderBy("key")
                   .limit(min(MOST_PIVOTS, -(-count // PER_PIVOT))).select("vector").collect())
         pivots = _unit(pa.array([r[0] for r in picked], pa.list_(pa.float64())))
         part = same.select("rep", "copies", "vector").mapInArrow(
@@ -169,9 +172,12 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
                     .applyInArrow(_compare(threshold), _LINKS), "vector-links")
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     sets = components(found.select(F.col("rep").alias("u"), F.col("low").alias("v")))
-    groups = (distinct.select("key", "rep").join(links, "rep")
-              .join(sets, F.col("rep") == F.col("node"), "left")
-              .select("key", "links", F.coalesce("component", "rep").alias("component")))
+    linked = (distinct.select("key", "rep", "smallest").join(links, "rep")
+              .join(sets, F.col("rep") == F.col("node"), "left"))
+    named = (linked.where("component IS NOT NULL").groupBy(F.col("component").alias("set"))
+             .agg(F.min("smallest").alias("first")))
+    groups = (linked.join(named, F.col("component") == F.col("set"), "left")
+              .select("key", "links", F.coalesce("first", "smallest").alias("component")))
     return (rows.select("vec_id", "key").join(groups, "key", "left")
             .select("vec_id", F.coalesce(F.col("links") - 1, F.lit(0)).alias("n_links"),
                     F.coalesce("component", "vec_id").alias("component_id"))

@@ -1,7 +1,7 @@
 """Toxicity scores for texts that may hide their words.
 
 Writers disguise words with look-alike symbols ("1d10t"), letters set apart
-("i d i o t") and repetition ("idiooot").  Such a spelling is a noisy copy of
+("i d i o t"), marks inside ("id.iot") and repetition ("idiooot").  Such a spelling is a noisy copy of
 the word meant: every character opens the letters it may stand for, and the
 Viterbi path through this lattice that is likeliest under a character language
 model of the corpus restores the word.  The score then rests on restored words.
@@ -42,7 +42,7 @@ SUBSTITUTED, DROPPED, REPEATED = 1.0, 6.0, 0.5
 
 _APART = re.compile(r"(?<![^\W_])[^\W_](?:[ .\-_*/][^\W_]){2,}(?![^\W_])")
 _WORDS = re.compile(r"[^\W\d_]+")
-_RUN = re.compile(r"(.)\1\1")
+_ODD = re.compile(r"(.)\1\1|([a-zß-ÿ])\2|[a-zß-ÿ][^\w\s][a-zß-ÿ]")
 _EDGES = ".,;:?!\"'()[]{}<>*#%&$-_=~`/\\|"
 
 #: Leading letters of a word that count as evidence for its other forms.
@@ -121,10 +121,11 @@ def restore(written_form: str, costs: np.ndarray) -> str:
 def token_words(token: str, costs: np.ndarray) -> list[str]:
     """The words that a lower-case token between spaces stands for."""
     core = token.strip(_EDGES)
-    if core.isalpha() and not _RUN.search(core):
+    odd = _ODD.search(core)
+    if core.isalpha() and not odd:
         return [core]
     words = _WORDS.findall(core)
-    if words and (_RUN.search(core) or any(c in LOOKALIKES for c in token)):
+    if words and (odd or any(c in LOOKALIKES for c in token)):
         words += restore(core, costs).split()
         if core != token:
             words += restore(token, costs).split()
@@ -201,14 +202,14 @@ def _calibrated(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return max(0.0, float(fitted[0])), float(fitted[1])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000,
-                   most_features: int = 20_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000) -> DataFrame:
     """doc_id and score, between 0 and 1, of every document.
 
     ``labels`` (doc_id, toxic) are the rows to learn from.  At most
     ``labelled_rows`` of them, chosen by a hash of doc_id, are used: three
-    quarters to weigh the features, of which the ``most_features`` strongest
-    stay, and the rest to turn evidence into a probability.
+    quarters to weigh the features, and the rest to turn evidence into a
+    probability.  Only features of several labelled toxic documents get a
+    weight, so their number is bounded by the sample.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     order: Column = F.xxhash64("doc_id")
@@ -226,9 +227,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_0
     counted = (learned.where("NOT calibrates").select("text", "toxic")
                .mapInArrow(_count(costs), "feature string, clean long, toxic long")
                .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
-    strongest = (counted.withColumn("weight", odds - DOUBT * doubt).where("weight > 0.8")
-                 .orderBy(F.desc("weight"), "feature").limit(most_features))
-    weights = {r.feature: r.weight for r in strongest.select("feature", "weight").collect()}
+    telling = counted.select("feature", (odds - DOUBT * doubt).alias("weight")).where("weight > 0.8")
+    weights = {r.feature: r.weight for r in telling.collect()}
     rows = (learned.where("calibrates").select("text", "toxic")
             .mapInArrow(_weigh(costs, weights), "toxic int, evidence double").collect())
     slope, offset = _calibrated(np.array([r.evidence for r in rows], float),

@@ -113,13 +113,13 @@ def test_toxicity_sees_through_spellings(spark):
         rows.append((i, made_up(rng, "aeioklmn", 30) + (" grumbler " if toxic else " ")
                      + made_up(rng, "aeioklmn", 30), "en", "s"))
         labels.append((i, int(toxic)))
-    tests = ["you grumbler", "you grumb1er", "you g r u m b l e r", "you gruuuumbler", "you GRUMBLER!", "you there",
-             "", None]
+    tests = ["you grumbler", "you grumb1er", "you g r u m b l e r", "you gruuuumbler", "you GRUMBLER!", "you gr.umbler",
+             "you grummbler", "you there", "", None]
     rows += [(1000 + i, text, "en", "s") for i, text in enumerate(tests)]
     docs = frame(spark, rows)
     scores = score_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
     got = {r.doc_id: r.score for r in scores.where("doc_id >= 1000").collect()}
-    assert [got[1000 + i] >= 0.3 for i in range(len(tests))] == [True] * 5 + [False] * 3
+    assert [got[1000 + i] >= 0.3 for i in range(len(tests))] == [True] * 7 + [False] * 3
     assert restore("gr.umb1er", letter_model(docs)) == "grumbler"
 
 
@@ -137,6 +137,18 @@ def test_quotations_rebuild_threads(spark):
                    (2, None): (None, 0, None, "lost"), (2, 1): (1, 0, None, "x")}
 
 
+def test_quotations_wrapped_anew_and_common_phrases(spark, monkeypatch):
+    # These chat turns are made up for this test.
+    monkeypatch.setattr("lendwise.llm.quotations.STRETCH", 2)
+    rows = [(0, "The reading room opens at nine. Bring\nyour card, please."), (1, "ok"),
+            (2, "> The reading room opens\n> at nine. Bring your\n> card, please.\nThanks"), (3, "ok"), (4, "Bye"),
+            (7, "> ok\nGood"), (8, "Milk\nBread"), (9, "> Bread\nNo"), (10, "> > ok\n>\n> Good\nFine")]
+    frame = spark.createDataFrame([(1, turn, "user", text) for turn, text in rows],
+                                  "conv_id long, turn long, role string, text string")
+    got = {r.turn: r.parent_turn for r in link_quotations(frame).collect()}
+    assert got == {0: None, 1: None, 2: 0, 3: None, 4: None, 7: 3, 8: None, 9: 8, 10: 7}
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [])
     ids = spark.createDataFrame([], "doc_id long, toxic int")
