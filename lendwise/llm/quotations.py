@@ -99,20 +99,24 @@ def reply_links(messages: DataFrame) -> DataFrame:
 def _threads(links: DataFrame) -> DataFrame:
     """For each linked message the thread's first turn and the number of replies up to it.
 
-    Each round doubles the distance that a message looks up its chain.
+    Each round doubles the distance that a message looks up its chain.  Messages that
+    have reached the first turn of their thread are settled and only looked up by others.
     """
-    up = written(links.select("conv_id", "turn", F.col("parent_turn").alias("top"),
-                              F.lit(1).cast("long").alias("depth")), "reply-chains")
+    moving = known = written(links.select("conv_id", "turn", F.col("parent_turn").alias("top"),
+                                          F.lit(1).cast("long").alias("depth")), "reply-chains")
+    settled = None
     while True:
-        above = up.select(F.col("conv_id").alias("c"), F.col("turn").alias("t"),
-                          F.col("top").alias("next_top"), F.col("depth").alias("more"))
-        longer = up.join(above, (F.col("conv_id") == F.col("c")) & (F.col("top") == F.col("t")), "left")
-        up = written(longer.select("conv_id", "turn", F.coalesce("next_top", "top").alias("top"),
-                                   (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                                   F.col("more").isNotNull().alias("moved")), "reply-chains")
-        if up.where("moved").isEmpty():
-            return up.drop("moved")
-        up = up.drop("moved")
+        above = known.select(F.col("conv_id").alias("c"), F.col("turn").alias("t"),
+                             F.col("top").alias("next_top"), F.col("depth").alias("more"))
+        longer = moving.join(above, (F.col("conv_id") == F.col("c")) & (F.col("top") == F.col("t")), "left")
+        longer = written(longer.select("conv_id", "turn", F.coalesce("next_top", "top").alias("top"),
+                                       (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+                                       F.col("more").isNotNull().alias("moved")), "reply-chains")
+        arrived, moving = [longer.where(F.col("moved") == moved).drop("moved") for moved in (False, True)]
+        settled = arrived if settled is None else settled.union(arrived)
+        if moving.isEmpty():
+            return settled
+        known = settled.union(moving)
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:

@@ -149,6 +149,12 @@ def test_quotations_wrapped_anew_and_common_phrases(spark, monkeypatch):
     assert got == {0: None, 1: None, 2: 0, 3: None, 4: None, 7: 3, 8: None, 9: 8, 10: 7}
 
 
+def test_long_threads_count_every_reply(spark):
+    rows = [(1, i, "user", f"> Line {i - 1}.\nLine {i}.") for i in range(40)] + [(2, 0, "user", "Line 3.")]
+    got = link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert [(r.conv_id, r.thread, r.depth, r.turn) for r in got] == [(1, 0, i, i) for i in range(40)] + [(2, 0, 0, 0)]
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [])
     ids = spark.createDataFrame([], "doc_id long, toxic int")
