@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from lendwise.operators import clean as clean_ops
 from lendwise.operators.clean import canonical_loans, loans_clean
 from lendwise.schemas import LOANS
 
@@ -25,3 +26,13 @@ def test_loans_are_shuffled_as_they_are(spark):
     plan = canonical_loans(loans)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and plan.index("Aggregate") < plan.index("Exchange")
     assert "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_large_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    """Otherwise the memory of a task grows with the loans."""
+    rows = [(i, 10, 100, DAY, LATER, None) for i in range(200)]
+    loans = spark.createDataFrame(rows + rows[:9], LOANS)
+    monkeypatch.setattr(clean_ops, "TASK_ROWS", 10)
+    cleaned = canonical_loans(loans)
+    assert cleaned.rdd.getNumPartitions() == 21
+    assert sorted(map(tuple, cleaned.collect())) == rows
