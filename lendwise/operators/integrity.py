@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendwise.operators.clean import spread
+
 
 def _rules(df: DataFrame, table: str, key: str, checks: list[tuple[str, Column]]) -> DataFrame:
     """One pass over ``df``: an array of the rules each row breaks, exploded."""
@@ -26,7 +28,7 @@ def _rules(df: DataFrame, table: str, key: str, checks: list[tuple[str, Column]]
 
 
 def _duplicates(df: DataFrame, table: str, key: str) -> DataFrame:
-    dup = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    dup = spread(df.select(key), key).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     return dup.select(F.lit("duplicate_key").alias("rule"), F.lit(table).alias("table_name"),
                       F.col(key).cast("bigint").alias("row_key"))
 
@@ -61,8 +63,8 @@ def integrity_violations(members: DataFrame, holdings: DataFrame, loans: DataFra
         ("loan_outside_membership", c("_member") & c("_enrolled").isNotNull()
          & ((c("loaned_on") < c("_enrolled")) | (c("loaned_on") >= c("_withdrawn")))),
     ])
-    starts = loans.groupBy("loan_id").agg(F.max("loaned_on").alias("_latest_start"),
-                                          F.lit(True).alias("_loan"))
+    starts = (spread(loans.select("loan_id", "loaned_on"), "loan_id").groupBy("loan_id")
+              .agg(F.max("loaned_on").alias("_latest_start"), F.lit(True).alias("_loan")))
     paid = repayments.join(starts, "loan_id", "left")
     repayment_rows = _rules(paid, "repayments", "repayment_id", [
         ("unknown_loan", c("loan_id").isNotNull() & c("_loan").isNull()),

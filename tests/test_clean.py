@@ -4,6 +4,7 @@ from datetime import date
 
 from lendwise.operators import clean as clean_ops
 from lendwise.operators.clean import canonical_loans, loans_clean
+from lendwise.operators.integrity import _duplicates
 from lendwise.schemas import LOANS
 
 DAY, LATER = date(2024, 1, 1), date(2024, 1, 9)
@@ -36,3 +37,11 @@ def test_large_tables_are_dealt_to_more_tasks(spark, monkeypatch):
     cleaned = canonical_loans(loans)
     assert cleaned.rdd.getNumPartitions() == 21
     assert sorted(map(tuple, cleaned.collect())) == rows
+
+
+def test_repeated_keys_are_sought_in_more_tasks(spark, monkeypatch):
+    loans = spark.createDataFrame([(i % 190, 10, 100, DAY, LATER, None) for i in range(200)], LOANS)
+    monkeypatch.setattr(clean_ops, "TASK_ROWS", 10)
+    found = _duplicates(loans, "loans", "loan_id")
+    assert found.rdd.getNumPartitions() == 20
+    assert sorted(r.row_key for r in found.collect()) == list(range(10))
