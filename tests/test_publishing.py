@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lendwise import schemas
 from lendwise.operators.balances import fines_owed
+from lendwise.operators import recommendations
 from lendwise.operators.recommendations import member_title_recommendations
 from lendwise.operators.sequences import ranked
 from lendwise.plans.refresh import current_tables, member_accounts, refresh_library
@@ -54,6 +55,19 @@ def test_failed_refresh_leaves_the_earlier_version(spark, scratch):
     assert [(r.loan_id, r.reason) for r in aside] == [(900, "unknown_item")]
 
 
+def test_pairs_of_titles_are_counted_by_number(spark, monkeypatch):
+    """Pairs are the bulk of the shuffled rows, and names would make each several times as long."""
+    day, seen, count = d("2024-01-01"), [], recommendations._similar_titles
+    monkeypatch.setattr(recommendations, "_similar_titles", lambda *args: seen.append(count(*args)) or seen[0])
+    holdings = spark.createDataFrame([(i, name, None) for i, name in enumerate("CABB")],
+                                     "item_id long, title string, item_type string")
+    loans = spark.createDataFrame([(m * 10 + i, m, i, day, None, None) for m, i in ((1, 0), (1, 1), (1, 2), (2, 1), (2, 3), (3, 0))],
+                                  schemas.LOANS)
+    lists = member_title_recommendations(holdings, loans, AS_OF, 3).collect()
+    assert sorted(map(tuple, lists)) == [(2, 1, "c"), (3, 1, "a"), (3, 2, "b")]
+    assert {(r.title, r.other) for r in seen[0].collect()} == {(a, b) for a in (1, 2, 3) for b in (1, 2, 3) if a != b}
+
+
 def test_recommended_titles_follow_from_own_loans(spark):
     # Made up: members 0 to 9 read a series of titles, 10 to 19 another one, each missing one of it;
     # title z is the most popular.
