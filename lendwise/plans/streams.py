@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from lendwise.plans import params as P
 from lendwise.session import new_work_dir
-from lendwise.sources.tables import read_table
+from lendwise.sources.tables import fit_shuffles, read_table
 from lendwise.streaming import registers, repayments
 from lendwise.streaming.sources import read_table_stream
 
@@ -47,6 +47,7 @@ def member_changes_stream_apply(spark, tables_dir, work_dir=None):
 
 def circulation_stream_apply(spark, tables_dir, work_dir=None):
     work = work_dir or new_work_dir(spark, "circulation-stream")
+    fit_shuffles(spark, tables_dir, "loans", "checkouts", "loan_returns")
     registers.run_circulation(read_table(spark, tables_dir, "loans"),
                               read_table_stream(spark, tables_dir, "checkouts"),
                               read_table_stream(spark, tables_dir, "loan_returns"),
