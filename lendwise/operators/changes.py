@@ -8,7 +8,7 @@ changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.operators.clean import distinct_payments
@@ -62,13 +62,17 @@ def loans_apply_transactions(loans: DataFrame, checkouts: DataFrame,
     scan of its loan_id; rows already returned keep their date, and rows that
     are equal after that count once, so a rerun changes nothing.  Scans of
     loan ids found nowhere go to the quarantine.
+
+    Loans and checkouts are brought together by loan_id once; every later step finds
+    them there, so the history is shuffled a single time.
     """
-    base = loans.select(*LOAN_COLUMNS).distinct()
-    fresh = (checkouts.select(*[c for c in LOAN_COLUMNS if c != "returned_on"]).distinct()
-             .join(loans.select("loan_id"), "loan_id", "left_anti")
-             .withColumn("returned_on", F.lit(None).cast("date")))
+    rows = (loans.select(*LOAN_COLUMNS, F.lit(True).alias("_loan"))
+            .unionByName(checkouts.withColumns({"returned_on": F.lit(None).cast("date"), "_loan": F.lit(False)})
+                         .select(*LOAN_COLUMNS, "_loan")))
+    known = F.max("_loan").over(Window.partitionBy("loan_id"))
     first_scan = returns.groupBy("loan_id").agg(F.min("returned_on").alias("_scan"))
-    applied = (base.unionByName(fresh).join(first_scan, "loan_id", "left")
+    applied = (rows.withColumn("_known", known).where("_loan = _known OR loan_id IS NULL")
+               .join(first_scan, "loan_id", "left")
                .withColumn("returned_on", F.coalesce(F.col("returned_on"), F.col("_scan")))
                .select(*LOAN_COLUMNS).distinct())
     # Ids of the new table are the ids of the loans and of all checkouts (a

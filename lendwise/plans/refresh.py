@@ -25,17 +25,30 @@ def _reasons(*rules) -> F.Column:
     return F.filter(F.array(*[F.when(rule, reason) for reason, rule in rules]), lambda r: r.isNotNull())
 
 
-def checked_loans(loans: DataFrame, members: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Loan rows with the reasons to reject them, if any."""
-    known = [df.select(F.col(key).alias(f"_{key}")).distinct() for df, key in
-             ((members, "member_id"), (holdings, "item_id"))]
-    versions = F.count(F.lit(1)).over(Window.partitionBy("loan_id"))
-    return (loans.withColumn("versions", versions)
-            .join(known[0], F.col("member_id") == F.col("_member_id"), "left")
-            .join(known[1], F.col("item_id") == F.col("_item_id"), "left")
+def with_versions(loans: DataFrame) -> DataFrame:
+    """Loan rows with the number of ``versions`` of their loan_id."""
+    return loans.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy("loan_id")))
+
+
+def unknown_ids(loans: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Ids that loans name in ``key`` but ``known`` lacks."""
+    return loans.select(key).distinct().join(known, key, "left_anti")
+
+
+def checked_loans(loans: DataFrame, unknown_members: DataFrame, unknown_items: DataFrame) -> DataFrame:
+    """Loan rows with the reasons to reject them, if any.
+
+    ``loans`` have their ``versions``.  Few ids are unknown, so looking these up spares a
+    shuffle of the whole history by member and by item.
+    """
+    lost = [df.select(F.col(key).alias(f"_{key}")) for df, key in
+            ((unknown_members, "member_id"), (unknown_items, "item_id"))]
+    return (loans.join(lost[0], F.col("member_id") == F.col("_member_id"), "left")
+            .join(lost[1], F.col("item_id") == F.col("_item_id"), "left")
             .select(*LOAN_COLUMNS, _reasons(
-                ("conflicting_versions", F.col("versions") > 1), ("unknown_member", F.col("_member_id").isNull()),
-                ("unknown_item", F.col("_item_id").isNull())).alias("reasons")))
+                ("conflicting_versions", F.col("versions") > 1),
+                ("unknown_member", F.col("member_id").isNull() | F.col("_member_id").isNotNull()),
+                ("unknown_item", F.col("item_id").isNull() | F.col("_item_id").isNotNull())).alias("reasons")))
 
 
 def checked_payments(repayments: DataFrame, stored_loans: DataFrame) -> DataFrame:
@@ -57,19 +70,18 @@ def refresh_library(spark: SparkSession, tables: dict[str, DataFrame], root: str
         return spark.read.schema(rows.schema).parquet(f"{version}/{name}")
 
     def split(checked: DataFrame, name: str) -> DataFrame:
-        # Sound and rejected rows are two folders of one write.
-        rows = checked.withColumn("rejected", F.size("reasons") > 0)
-        rows.write.partitionBy("rejected").parquet(f"{version}/{name}_checked")
-        stored = spark.read.schema(rows.schema).parquet(f"{version}/{name}_checked")
-        store(stored.where("rejected").select(*checked.columns[:-1], F.explode("reasons").alias("reason")),
-              f"{name}_quarantine")
-        return store(stored.where("NOT rejected").select(*checked.columns[:-1]), name)
+        store(checked.select(*checked.columns[:-1], F.explode("reasons").alias("reason")), f"{name}_quarantine")
+        return store(checked.where(F.size("reasons") == 0).select(*checked.columns[:-1]), name)
 
     members = store(members_apply_changes(tables["members"], tables["member_changes"]), "members")
     catalog = store(tables["holdings"], "catalog")
     applied, _ = loans_apply_transactions(tables["loans"], tables["checkouts"], tables["loan_returns"])
-    loans = split(checked_loans(applied, members, catalog), "loans")
-    repayments = split(checked_payments(tables["repayments"], loans), "repayments")
+    applied = store(with_versions(applied), "loans_applied")
+    # Stored, the unknown ids have a known size, so Spark sends few of them to the loans.
+    unknown = [store(unknown_ids(applied, known, key), f"unknown_{name}") for known, key, name in
+               ((members, "member_id", "members"), (catalog, "item_id", "items"))]
+    loans = split(checked_loans(applied, *unknown), "loans")
+    repayments = split(store(checked_payments(tables["repayments"], loans), "repayments_checked"), "repayments")
     store(fines_owed(members, loans, repayments, as_of, daily_rate), "fines_owed")
     storage.touch(spark, f"{version}/_SUCCESS")
     return version

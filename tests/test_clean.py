@@ -3,9 +3,10 @@
 from datetime import date
 
 from lendwise.operators import clean as clean_ops
+from lendwise.operators.changes import loans_apply_transactions
 from lendwise.operators.clean import canonical_loans, loans_clean
 from lendwise.operators.integrity import _duplicates
-from lendwise.schemas import LOANS
+from lendwise.schemas import CHECKOUTS, LOAN_RETURNS, LOANS
 
 DAY, LATER = date(2024, 1, 1), date(2024, 1, 9)
 
@@ -45,3 +46,14 @@ def test_repeated_keys_are_sought_in_more_tasks(spark, monkeypatch):
     found = _duplicates(loans, "loans", "loan_id")
     assert found.rdd.getNumPartitions() == 20
     assert sorted(r.row_key for r in found.collect()) == list(range(10))
+
+
+def test_applying_transactions_shuffles_the_history_once(spark):
+    loans = spark.createDataFrame([(1, 10, 100, DAY, LATER, None), (1, 10, 100, DAY, LATER, LATER)], LOANS)
+    checkouts = spark.createDataFrame([(1, 11, 101, DAY, LATER), (2, 11, 101, DAY, LATER), (2, 11, 101, DAY, LATER)],
+                                      CHECKOUTS)
+    scans = spark.createDataFrame([(1, LATER), (2, LATER), (2, DAY)], LOAN_RETURNS)
+    applied, _ = loans_apply_transactions(loans, checkouts, scans)
+    plan = applied._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # loans with checkouts, and scans
+    assert sorted(map(tuple, applied.collect())) == [(1, 10, 100, DAY, LATER, LATER), (2, 11, 101, DAY, LATER, DAY)]
