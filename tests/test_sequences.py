@@ -48,6 +48,17 @@ def test_ordinal_matches_brute_force(spark):
     assert got == want
 
 
+def test_numbered_rows_are_shuffled_once(spark):
+    """They stay where they were numbered; only the days' counts are brought to them."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = ordinal_within(spark.createDataFrame(_rows(), SCHEMA), "g", "day", "k")
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum("Exchange hashpartitioning" in line for line in plan.splitlines()) == 4
+
+
 def test_running_sum_matches_brute_force(spark):
     rows = _rows(seed=11)
     got = {r.k: r.total for r in running_sum_within(
