@@ -17,6 +17,7 @@ from lendwise.streaming.sources import read_table_stream
 def repayment_monitor_stream(spark, tables_dir, lateness_days=P.STREAM_LATENESS_DAYS,
                              work_dir=None):
     work = work_dir or new_work_dir(spark, "repayment-monitor")
+    fit_shuffles(spark, tables_dir, "loans", "repayments")
     stream = read_table_stream(spark, tables_dir, "repayments")
     repayments.run_repayment_monitor(stream, read_table(spark, tables_dir, "loans"),
                                      lateness_days, f"{work}/checkpoint", f"{work}/table")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from lendwise.operators.clean import canonical_loans, distinct_payments
+from lendwise.operators.clean import canonical_loans, distinct_payments, spread
 from lendwise.schemas import MONEY_SUM, PAYMENT_KEY, REPAYMENT_COLUMNS, REPAYMENTS
 from lendwise.session import ensure_checkpoint_dir
 from lendwise.streaming.tables import StreamTable, run
@@ -27,9 +27,10 @@ def repayment_monitor(stream: DataFrame, loans: DataFrame, lateness_days: int) -
     dropped while its day is within the watermark, and dropped as late
     after that, so no payment is ever counted twice.  ``loans`` is the
     static side; pass :func:`loan_owners` so the cleaning aggregation is not
-    redone in every micro-batch.
+    redone in every micro-batch.  Micro-batches don't adapt their number of partitions,
+    so the loans are dealt to a number that fits them.
     """
-    owners = loans.select("loan_id", "member_id")
+    owners = spread(loans.select("loan_id", "member_id"), "loan_id")
     unique = (stream.select(*PAYMENT_KEY)
               .withColumn("ts", F.col("paid_on").cast("timestamp"))
               .withWatermark("ts", f"{int(lateness_days) * 86_400 + 1} seconds")

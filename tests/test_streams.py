@@ -1,6 +1,7 @@
 """Streams split into several micro-batches, stopped and restarted from the checkpoint."""
 
 import os
+import re
 from decimal import Decimal as D
 
 import duckdb
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lendwise import schemas
+from lendwise.operators import clean
 from lendwise.plans.reference_sql import reference_sql
 from lendwise.sources.tables import read_table, table_path
 from lendwise.streaming import registers, repayments
@@ -162,3 +164,15 @@ def test_monitor_watermark_and_redelivery(spark, scratch):
                        (2, d("2024-04-09"), 1, D("0.25"))])
     assert got == want
     assert AS_OF  # the hand data set's reporting date plays no part in the stream
+
+
+def test_monitor_deals_large_loan_tables_to_more_tasks(spark, monkeypatch):
+    """Otherwise the memory of a micro-batch's tasks grows with the loans."""
+    monkeypatch.setattr(clean, "TASK_ROWS", 10)
+    loans = spark.range(205).selectExpr("id AS loan_id", "id % 7 AS member_id")
+    day = d("2024-01-01")
+    paid = spark.createDataFrame([(i, i, day, D("1.00"), None) for i in range(14)], schemas.REPAYMENTS)
+    totals = repayments.repayment_monitor(paid, loans, 7)
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(loan_id#\d+L, 21\)", plan)
+    assert {tuple(r) for r in totals.collect()} == {(m, day, 2, D("2.00")) for m in range(7)}
